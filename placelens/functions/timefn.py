@@ -10,7 +10,7 @@ DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def epoch_ms_to_ntz(ms: Column) -> Column:
     """Epoch milliseconds as UTC wall time (timestamp_ntz)."""
-    return F.timestampadd("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_datetime_text(text: Column) -> Column:

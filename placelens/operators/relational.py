@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
+def assign_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Dense ids 1..n over the distinct values of ``key`` in ascending (binary, NULL first) order.
 
     A global ``row_number()`` window would pull every key into one task. Instead the distinct keys
@@ -34,7 +34,7 @@ def assign_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None =
     ).select("_part", "_offset")
     return (
         local.join(F.broadcast(offsets), "_part")
-        .select(F.col(key), (F.col("_offset") + F.col("_local")).cast("int").alias(id_col))
+        .select(F.col(key), (F.col("_offset") + F.col("_local")).cast(dtype).alias(id_col))
     )
 
 
