@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# RFC 4180 quoting, values kept exactly (no trimming), records may span lines.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def _table_location(spark: SparkSession, table: str) -> str:
     from placelens.session import output_path
 
@@ -84,9 +94,14 @@ def write_partitioned(df: DataFrame, dst: str, by: str = "state") -> None:
 def export_csv(df: DataFrame, dst: str, single_file: bool = True) -> None:
     """CSV with a header row and no index; nested columns must be rendered to text first."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").csv(dst)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(dst)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV written by ``export_csv`` back with a declared schema."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def nested_to_json(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Render nested columns as JSON text: ``{output_name: nested_column}``; NULL stays NULL."""
-    return df.withColumns({out: F.to_json(F.col(src)) for out, src in cols.items()})
+    return df.withColumns({out: F.to_json(F.col(src), {"ignoreNullFields": "false"}) for out, src in cols.items()})
