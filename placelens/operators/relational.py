@@ -95,3 +95,28 @@ def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.na.drop(subset=cols)
+
+
+def prefix_sums(df: DataFrame, order: list[str], value: str | None, out: str, partitions: int | None = None) -> DataFrame:
+    """Running total of ``value`` (or a row count when None) in ``order``, inclusive, without a
+    single-task window: range-partition on the order, sum inside each partition, and add the totals
+    of the earlier partitions (one small row per partition). ``order`` must be a total order
+    (unique over the rows) for the result to be deterministic.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(value) if value else F.lit(1)
+    ranged = df.withColumn("_v", v).repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in order])
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_local", F.sum("_v").over(w))
+    totals = ranged.groupBy("_part").agg(F.sum("_v").alias("_t"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_offset")
+    return local.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_offset") + F.col("_local")).drop(
+        "_part", "_offset", "_local", "_v"
+    )
