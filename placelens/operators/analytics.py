@@ -66,7 +66,8 @@ def top_categories_by_rating(current: DataFrame, k: int = 10) -> DataFrame:
     agg = per_cat.groupBy("category_name").agg(
         F.avg("avg_rating").alias("mean_rating"), F.count(F.lit(1)).alias("places")
     )
-    return ranked(agg, [F.col("mean_rating").desc(), F.col("category_name").asc()], k).select(
+    # Means of decimal ratings carry summation-order noise; rank on 9 decimals so equal means tie.
+    return ranked(agg, [F.round("mean_rating", 9).desc(), F.col("category_name").asc()], k).select(
         "rank", "category_name", "mean_rating", "places"
     )
 
@@ -129,7 +130,7 @@ def top_cities_by_reviews(businesses: DataFrame, business_reviews: DataFrame, k:
 
 def cities_by_rating(businesses: DataFrame, business_reviews: DataFrame, k: int = 10, ascending: bool = False) -> DataFrame:
     stats = city_review_stats(businesses, business_reviews)
-    m = F.col("mean_stars").asc() if ascending else F.col("mean_stars").desc()
+    m = F.round("mean_stars", 9).asc() if ascending else F.round("mean_stars", 9).desc()
     return ranked(stats, [m, F.col("city").asc()], k).select("rank", "city", "mean_stars", "reviews")
 
 
