@@ -30,14 +30,15 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "text"
         scores = [r.s for r in rows]
         lex = F.map_from_arrays(F.lit(words).cast("array<string>"), F.lit(scores).cast("array<double>"))
         per_token = F.transform(tokens(text), lambda t: F.coalesce(F.try_element_at(lex, t), F.lit(0.0)))
-        score = F.when(text.isNotNull(), F.aggregate(per_token, F.lit(0.0), lambda a, b: a + b))
+        # Lexicon scores have few decimals; rounding removes float noise so cancelling words sum to 0.
+        score = F.when(text.isNotNull(), F.round(F.aggregate(per_token, F.lit(0.0), lambda a, b: a + b), 9))
         return reviews.withColumn("score", score).withColumn("label", _label(F.col("score")))
     keyed = reviews.withColumn("_rid", F.monotonically_increasing_id())
     toks = keyed.select("_rid", F.explode(tokens(text)).alias("w"))
     lex_df = lexicon.select(F.lower("word").alias("w"), F.col("score").cast("double").alias("s"))
     sums = toks.join(lex_df, "w").groupBy("_rid").agg(F.sum("s").alias("_s"))
     out = keyed.join(sums, "_rid", "left").withColumn(
-        "score", F.when(text.isNotNull(), F.coalesce("_s", F.lit(0.0)))
+        "score", F.when(text.isNotNull(), F.round(F.coalesce("_s", F.lit(0.0)), 9))
     )
     return out.drop("_rid", "_s").withColumn("label", _label(F.col("score")))
 
