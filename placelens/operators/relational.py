@@ -8,6 +8,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _numbered_ranges(df: DataFrame, order: list[Column], value: Column | None, partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``, add ``_part`` and the inclusive running total ``_local`` of
+    ``value`` (row count when None) inside each partition, and materialise the result.
+
+    The checkpoint (into the shared checkpoint folder) fixes the partition assignment: both the
+    per-partition totals and the rows below read the same data, even if a task is retried.
+    """
+    from placelens.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = value if value is not None else F.lit(1)
+    ranged = df.withColumn("_v", v).repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.withColumn("_local", F.sum("_v").over(w)).checkpoint(eager=True)
+
+
+def _with_offsets(numbered: DataFrame) -> DataFrame:
+    """Add ``_offset``: the total of all earlier partitions (one small row per partition)."""
+    totals = numbered.groupBy("_part").agg(F.sum("_v").alias("_t"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_offset")
+    return numbered.join(F.broadcast(offsets), "_part")
+
+
 def assign_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Dense ids 1..n over the distinct values of ``key`` in ascending (binary, NULL first) order.
 
@@ -16,26 +44,9 @@ def assign_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None =
     and shifted by the number of keys in the earlier partitions. The offsets table has one row per
     partition, so its size is bounded by the partition count, not by the data.
     """
-    spark = keys.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.select(key).distinct()
-    ranged = distinct.repartitionByRange(n_parts, F.col(key).asc_nulls_first()).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(key).asc_nulls_first()))
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .select(F.col(key), (F.col("_offset") + F.col("_local")).cast(dtype).alias(id_col))
-    )
+    numbered = _numbered_ranges(distinct, [F.col(key).asc_nulls_first()], None, partitions)
+    return _with_offsets(numbered).select(F.col(key), (F.col("_offset") + F.col("_local")).cast(dtype).alias(id_col))
 
 
 def encode_with_dimension(df: DataFrame, dim: DataFrame, on: str, id_col: str) -> DataFrame:
@@ -103,20 +114,5 @@ def prefix_sums(df: DataFrame, order: list[str], value: str | None, out: str, pa
     of the earlier partitions (one small row per partition). ``order`` must be a total order
     (unique over the rows) for the result to be deterministic.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(value) if value else F.lit(1)
-    ranged = df.withColumn("_v", v).repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in order])
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = ranged.withColumn("_local", F.sum("_v").over(w))
-    totals = ranged.groupBy("_part").agg(F.sum("_v").alias("_t"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    return local.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_offset") + F.col("_local")).drop(
-        "_part", "_offset", "_local", "_v"
-    )
+    numbered = _numbered_ranges(df, [F.col(c).asc_nulls_first() for c in order], F.col(value) if value else None, partitions)
+    return _with_offsets(numbered).withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local", "_v")

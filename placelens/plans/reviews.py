@@ -134,7 +134,7 @@ def success_label_top_quartile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return S.score_reviews(_reviews(spark, folder), read_table(spark, folder, "lexicon"))
+    return S.score_reviews(read_table(spark, folder, "place_reviews", spread=True), read_table(spark, folder, "lexicon"))
 
 
 def label_sentiment(spark: SparkSession, folder: str) -> DataFrame:

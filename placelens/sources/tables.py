@@ -19,9 +19,20 @@ RAW_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One raw table; column pruning and filters reach the Parquet scan.
+
+    ``spread=True`` is for CPU-heavy per-row work (regular expressions, JSON parsing): when the
+    scan yields fewer splits than the cluster runs at once (a few large unsplittable files), rows
+    are spread round-robin over that many partitions. Inputs that already arrive in enough splits
+    are left alone, so at scale this adds no shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+    return df
 
 
 def scan_parquet(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
