@@ -43,10 +43,18 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "text"
     return out.drop("_rid", "_s").withColumn("label", _label(F.col("score")))
 
 
+def _labelled_only(labelled: DataFrame, text_col: str = "text") -> DataFrame:
+    """Rows with a label. A label is NULL exactly when the text is, and filtering on the text keeps
+    the optimizer from pushing a predicate on the (expensive) score below a repartition."""
+    if text_col in labelled.columns:
+        return labelled.where(F.col(text_col).isNotNull())
+    return labelled.where(F.col("label").isNotNull())
+
+
 def sentiment_per_month(labelled_with_time: DataFrame) -> DataFrame:
     lab = F.col("label")
     return (
-        labelled_with_time.where(F.col("month_end").isNotNull() & lab.isNotNull())
+        _labelled_only(labelled_with_time).where(F.col("month_end").isNotNull())
         .groupBy("month_end")
         .agg(
             F.count_if(lab == "positive").alias("positive"),
@@ -61,7 +69,7 @@ def positive_share_by_category(labelled: DataFrame, current: DataFrame) -> DataF
     from placelens.operators.relational import ranked
 
     per_place = (
-        labelled.where(F.col("label").isNotNull())
+        _labelled_only(labelled)
         .groupBy("gmap_id")
         .agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == "positive").alias("positive"))
     )

@@ -78,12 +78,12 @@ def ingest_landing(
         raise ValueError(f"kind must be 'reviews' or 'places', not {kind!r}")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = L.classify_lines(batch).persist()
+        batch = batch.persist()
         try:
-            _write_batch(to_rows(L.records(classified)), table_dir, batch_id, parts)
-            _write_batch(L.rejects(classified), rejects_dir, batch_id, [])
+            _write_batch(to_rows(L.records(batch)), table_dir, batch_id, parts)
+            _write_batch(L.rejects(L.classify_lines(batch)), rejects_dir, batch_id, [])
         finally:
-            classified.unpersist()
+            batch.unpersist()
 
     _run_available(lines.writeStream.foreachBatch(load), checkpoint)
 

@@ -26,7 +26,7 @@ def test_landing_reviews_incremental(spark, tmp_path):
     first = _rows(S.read_landed_table(spark, f"{root}/t", cols), cols)
     S.ingest_landing(spark, landing, "reviews", f"{root}/t", f"{root}/r", f"{root}/c", files_per_trigger=3)
     assert _rows(S.read_landed_table(spark, f"{root}/t", cols), cols) == first
-    batch = L.to_review_rows(L.records(L.classify_lines(L.review_lines(lines))))
+    batch = L.to_review_rows(L.records(L.review_lines(lines)))
     assert first == _rows(batch, cols)
 
 
