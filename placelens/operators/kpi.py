@@ -53,9 +53,20 @@ def success_label(current: DataFrame, rating: float = 4.0, reviews: int = 50) ->
 
 def success_label_top_quartile(current: DataFrame) -> DataFrame:
     """Both rating and review count at or above their 75th percentile (linear interpolation)."""
-    q = current.agg(
-        F.percentile("avg_rating", 0.75).alias("r75"),
-        F.percentile(F.col("num_of_reviews").cast("double"), 0.75).alias("n75"),
+    from placelens.operators.quantiles import exact_quantiles
+
+    long = current.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("r").alias("k"), F.col("avg_rating").cast("double").alias("value")),
+                F.struct(F.lit("n").alias("k"), F.col("num_of_reviews").cast("double").alias("value")),
+            )
+        )
+    )
+    qs = exact_quantiles(long, ["k"], [0.75])
+    q = qs.agg(
+        F.max(F.when(F.col("k") == "r", F.col("q")[0])).alias("r75"),
+        F.max(F.when(F.col("k") == "n", F.col("q")[0])).alias("n75"),
     )
     ok = (F.col("avg_rating") >= F.col("r75")) & (F.col("num_of_reviews") >= F.col("n75"))
     return (

@@ -129,14 +129,20 @@ def current_places(places: DataFrame) -> DataFrame:
         F.col("longitude"),
     )
     chosen = F.struct("name", "address", "latitude", "longitude", "avg_rating", "num_of_reviews")
-    agg = places.groupBy("gmap_id").agg(
-        F.min_by(chosen, sort_key).alias("c"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce(clean_category_list(F.col("category")), F.array()))))).alias("categories"),
-        F.count(F.lit(1)).alias("snapshot_rows"),
+    snapshots = places.groupBy("gmap_id").agg(
+        F.min_by(chosen, sort_key).alias("c"), F.count(F.lit(1)).alias("snapshot_rows")
     )
-    return agg.select(
+    # Distinct (place, category) pairs first (combined map-side), so a place repeated many times
+    # never builds a long list; each place's list is bounded by its distinct categories.
+    cats = (
+        category_items(places)
+        .distinct()
+        .groupBy("gmap_id")
+        .agg(F.array_sort(F.collect_list("category_name")).alias("categories"))
+    )
+    return snapshots.join(cats, "gmap_id", "left").select(
         "gmap_id", "c.name", "c.address", "c.latitude", "c.longitude", "c.avg_rating", "c.num_of_reviews",
-        F.col("categories").cast("array<string>").alias("categories"), "snapshot_rows",
+        F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"), "snapshot_rows",
     )
 
 

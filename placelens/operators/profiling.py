@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from placelens.operators.quantiles import exact_quantiles
+
 _JOIN_ONE = "_one"
 
 
@@ -70,14 +72,14 @@ def column_overview(tables: dict[str, DataFrame]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column (NULL/NaN ignored)."""
     long = long_values(df, cols).where(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
         F.max("value").alias("max"),
     )
+    stats = moments.join(exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75]), "column_name")
     names = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name")) for c in cols]))
     all_cols = df.sparkSession.range(1).select(names)
     return all_cols.join(stats, "column_name", "left").select(
@@ -148,9 +150,8 @@ def iqr_outliers(df: DataFrame, cols: list[str], by: list[str] | None = None, k:
     by = by or []
     keys = [*by, "column_name"]
     long = long_values(df, cols, by, names)
-    quart = long.groupBy(*keys).agg(
-        F.percentile("value", [0.25, 0.75]).alias("q"), F.count(F.lit(1)).alias("rows")
-    )
+    rows = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    quart = _null_safe_join(rows, exact_quantiles(long, keys, [0.25, 0.75]), keys)
     fences = quart.select(
         *keys,
         F.col("q")[0].alias("q1"),
@@ -190,7 +191,7 @@ def box_stats(df: DataFrame, series: dict[str, Column], k: float = 1.5) -> DataF
     """Quartiles, whiskers (furthest values inside the fences) and the count beyond, per series."""
     entries = [F.struct(F.lit(n).alias("series"), e.cast("double").alias("value")) for n, e in series.items()]
     long = df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
-    q = long.groupBy("series").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("q")).select(
+    q = exact_quantiles(long, ["series"], [0.25, 0.5, 0.75]).select(
         "series", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     ).withColumns({"lo": F.col("q1") - k * (F.col("q3") - F.col("q1")), "hi": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
     v = F.col("value")

@@ -153,3 +153,18 @@ def test_auc_with_ties(spark):
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert r.roc_auc == pytest.approx(auc)
     assert (r.rows, r.precision, r.recall, r.accuracy) == (6, 2 / 3, 2 / 3, 4 / 6)
+
+
+@pytest.mark.parametrize("inline", [True, False])
+def test_exact_quantiles_both_methods(spark, inline):
+    from placelens.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    rows = [("a", float(v)) for v in rng.normal(size=301)] + [("b", float(v)) for v in rng.integers(0, 4, 50)]
+    rows += [("c", 7.0), (None, 1.0), (None, 2.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r.g: r.q for r in exact_quantiles(df, ["g"], probs, max_inline_distinct=10**9 if inline else 0).collect()}
+    for g in ("a", "b", "c", None):
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert np.allclose(got[g], np.quantile(vals, probs)), g
