@@ -21,3 +21,17 @@ def contains_keyword(items: Column, keywords: list[str]) -> Column:
     """True when any item, lower-cased, contains any keyword as a substring."""
     pattern = "|".join(keywords)
     return F.exists(items, lambda x: F.lower(x).rlike(pattern))
+
+
+def filter_categories(df, col: str = "category_name", keywords: list[str] | None = None, ids: list[int] | None = None,
+                      id_col: str = "category_id", whole_word: bool = False):
+    """Keep rows whose category name contains a keyword (lower-case substring, or whole word when
+    ``whole_word``), or whose id is listed."""
+    cond = F.lit(False)
+    if keywords:
+        words = "|".join(keywords)
+        pattern = rf"\b(?:{words})\b" if whole_word else words
+        cond = cond | F.lower(F.col(col)).rlike(pattern)
+    if ids:
+        cond = cond | F.col(id_col).isin(*ids)
+    return df.where(cond)

@@ -116,3 +116,29 @@ def prefix_sums(df: DataFrame, order: list[str], value: str | None, out: str, pa
     """
     numbered = _numbered_ranges(df, [F.col(c).asc_nulls_first() for c in order], F.col(value) if value else None, partitions)
     return _with_offsets(numbered).withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local", "_v")
+
+
+def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None, rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``keep`` (all when None), drop ``drop``, then rename ``{old: new}``."""
+    out = df.select(*keep) if keep else df
+    out = out.drop(*(drop or []))
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def sort_rows(df: DataFrame, keys: list[str], nulls_last: bool = True) -> DataFrame:
+    """Full sort on ``keys`` (ascending), NULLs last by default."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() if nulls_last else F.col(k).asc_nulls_first() for k in keys])
+
+
+def lookup_column(df: DataFrame, lookup: DataFrame, key: str | list[str], cols: list[str]) -> DataFrame:
+    """Add ``cols`` from ``lookup`` by ``key`` (left join); the lookup is reduced to one row per key
+    first, so a repeated key can never multiply the rows of ``df``."""
+    keys = [key] if isinstance(key, str) else key
+    unique = lookup.select(*keys, *cols).dropDuplicates(keys)
+    return df.join(unique, keys, "left")
+
+
+def attach_categories(df: DataFrame, bridge: DataFrame, dim: DataFrame, key: str, id_col: str = "category_id") -> DataFrame:
+    """One row per row of ``df`` and category of its key (left joins: rows without a category stay,
+    with NULL category columns)."""
+    return df.join(bridge, key, "left").join(dim, id_col, "left")

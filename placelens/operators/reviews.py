@@ -86,3 +86,10 @@ def split_halves(df: DataFrame, order_col: str) -> DataFrame:
         .join(F.broadcast(half), "_one")
         .select(order_col, F.when(F.col("_pos") <= F.col("_half"), "head").otherwise("tail").alias("half"))
     )
+
+
+def filter_unfavourable(reviews: DataFrame, stars_col: str | None = "rating", label_col: str | None = None, max_stars: int = 3) -> DataFrame:
+    """Reviews with at most ``max_stars`` stars, or labelled negative or neutral."""
+    if label_col:
+        return reviews.where(F.col(label_col).isin("negative", "neutral"))
+    return reviews.where(F.col(stars_col) <= max_stars)

@@ -57,3 +57,19 @@ def scan_table(spark: SparkSession, table: str, limit: int | None = None) -> Dat
     """A catalog table, optionally capped to a preview of ``limit`` rows."""
     df = spark.table(table)
     return df.limit(limit) if limit is not None else df
+
+
+def file_inventory(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Data files under ``root`` with size and modification time, without reading their content
+    (the ``binaryFile`` source only reads ``content`` when it is selected). Empty files are
+    included; use ``folder_counts`` on the result for per-folder totals."""
+    from pyspark.sql import functions as F
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select(F.col("path").alias("file_path"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
+    )
+    return files.withColumn("folder", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1))
