@@ -94,12 +94,14 @@ def opening_intervals(places: DataFrame) -> DataFrame:
 
 
 def hours_rejects(places: DataFrame) -> DataFrame:
-    """Entries that are neither closed nor parseable: wrong arity, NULL text or text off the grammar."""
+    """Entries that give no interval and whose text is not 'closed': wrong arity, NULL text, or
+    text off the grammar. ``day`` is the first item and ``text`` the second (NULL when missing)."""
     e = _hours_entries(places)
     text = F.get("entry", 1)
     ok_pair = F.coalesce(F.size("entry") == 2, F.lit(False)) & text.isNotNull()
-    good = ok_pair & (H.interval(text).isNotNull() | H.is_closed(text))
-    return e.where(~good).select("gmap_id", F.get("entry", 0).alias("day"), text.alias("text"))
+    gives_interval = ok_pair & H.interval(text).isNotNull()
+    closed = F.coalesce(H.is_closed(text), F.lit(False))
+    return e.where(~gives_interval & ~closed).select("gmap_id", F.get("entry", 0).alias("day"), text.alias("text"))
 
 
 def weekly_schedule(intervals: DataFrame, key: str = "gmap_id") -> DataFrame:

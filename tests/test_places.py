@@ -78,7 +78,8 @@ def test_hours_grammar(spark, text, expected):
 
 
 def test_hours_odd_entries_and_schedule(spark):
-    hours = [["Monday", "9AM–5PM"], ["Tuesday", "9AM–5PM"], ["Friday", "9AM–5PM"], ["Sunday"], ["Saturday", None], None]
+    hours = [["Monday", "9AM–5PM"], ["Tuesday", "9AM–5PM"], ["Friday", "9AM–5PM"], ["Sunday"], ["Saturday", None], None,
+             ["Thursday", "Closed", "x"]]
     df = spark.createDataFrame([place("p", hours=hours), place("p", hours=hours), place("q", hours=None)], SCHEMA)
     sched = [tuple(r) for r in P.weekly_schedule(P.opening_intervals(df)).collect()]
     assert sched == [("p", "Friday, Friday, Monday, Monday, Tuesday, Tuesday", "09:00", "17:00")]
