@@ -7,7 +7,7 @@ one row in the join, not a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.address import city as address_city
@@ -186,3 +186,41 @@ def category_trends(current: DataFrame, reviews_with_time: DataFrame) -> DataFra
         "trend",
         F.when(F.col("slope") > 0, "growing").when(F.col("slope") < 0, "declining").otherwise("flat"),
     )
+
+
+def owner_response_rate(reviews_with_state_year: DataFrame) -> DataFrame:
+    """Per state and year: reviews, reviews with an owner reply, the reply rate, and the median
+    reply delay in hours (exact, interpolated; replies dated before the review are left out of
+    the delay)."""
+    from placelens.operators.quantiles import exact_quantiles
+
+    r = reviews_with_state_year.where(F.col("state").isNotNull() & F.col("year").isNotNull())
+    replied = F.col("resp").isNotNull() & F.col("resp.text").isNotNull()
+    counts = r.groupBy("state", "year").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(replied).alias("replied")
+    )
+    delays = r.where(replied & (F.col("resp.time") >= F.col("time"))).select(
+        "state", "year", ((F.col("resp.time") - F.col("time")) / 3_600_000.0).alias("value")
+    )
+    med = exact_quantiles(delays, ["state", "year"], [0.5]).select("state", "year", F.col("q")[0].alias("median_reply_hours"))
+    return counts.join(med, ["state", "year"], "left").select(
+        "state", "year", "reviews", "replied", (F.col("replied") / F.col("reviews")).alias("reply_rate"), "median_reply_hours"
+    )
+
+
+def reviewer_concentration(reviews: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most active reviewers: reviews, share of all reviews, and the cumulative share of
+    the top ranks, to size how much a few users weigh in every review measure."""
+    per_user = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
+    total = reviews.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    top = ranked(per_user, [F.col("reviews").desc(), F.col("user_id").asc()], k)
+    w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        top.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .select(
+            "rank", "user_id", "reviews",
+            (F.col("reviews") / F.col("_total")).alias("share"),
+            (F.sum("reviews").over(w) / F.col("_total")).alias("cumulative_share"),
+        )
+    )

@@ -156,3 +156,14 @@ def positive_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_trends(spark: SparkSession, folder: str) -> DataFrame:
     return A.category_trends(_current(spark, folder), R.with_review_time(_reviews(spark, folder).select("gmap_id", "time")))
+
+
+def owner_response_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Owner reply rate and median reply delay per US state and year of the review."""
+    r = R.with_review_time(R.tag_state(_reviews(spark, folder).select("time", "resp", "source_file")))
+    return A.owner_response_rate(r)
+
+
+def reviewer_concentration(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The most active reviewers and the cumulative share of all map reviews they wrote."""
+    return A.reviewer_concentration(_reviews(spark, folder).select("user_id"), k)

@@ -168,3 +168,27 @@ def test_exact_quantiles_both_methods(spark, inline):
     for g in ("a", "b", "c", None):
         vals = [v for k, v in rows if k == g and v is not None]
         assert np.allclose(got[g], np.quantile(vals, probs)), g
+
+
+def test_owner_response_and_reviewers(spark):
+    import pandas as pd
+
+    path = os.path.join(DATA, "sf0.01", "place_reviews.parquet")
+    from placelens.plans.reviews import owner_response_rate, reviewer_concentration
+
+    got = {(r.state, r.year): r for r in owner_response_rate(spark, os.path.join(DATA, "sf0.01")).collect()}
+    pdf = spark.read.parquet(path).toPandas()
+    pdf["state"] = pdf.source_file.str.extract(r"(?:^|/)review-([^/]+)/")[0].str.replace("_", " ")
+    pdf = pdf[pdf.time.notna() & pdf.state.notna()]
+    pdf["year"] = pd.to_datetime(pdf.time, unit="ms").dt.year
+    for (state, year), g in pdf.groupby(["state", "year"]):
+        replied = g.resp.map(lambda x: x is not None and x["text"] is not None)
+        delays = [(x["time"] - t) / 3.6e6 for x, t, ok in zip(g.resp, g.time, replied) if ok and x["time"] >= t]
+        row = got[(state, year)]
+        assert (row.reviews, row.replied) == (len(g), int(replied.sum()))
+        assert (row.median_reply_hours is None and not delays) or math.isclose(row.median_reply_hours, float(np.median(delays)))
+    top = reviewer_concentration(spark, os.path.join(DATA, "sf0.01"), 5).orderBy("rank").collect()
+    counts = spark.read.parquet(path).toPandas().groupby("user_id").size()
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert [(r.user_id, r.reviews) for r in top] == want
+    assert math.isclose(top[-1].cumulative_share, sum(n for _, n in want) / counts.sum())
