@@ -10,8 +10,6 @@ matched to the value whose rank interval contains them through a join on the gro
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +28,6 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], value:
     return _distributed(freq, keys, probs)
 
 
-def _null_safe_on(keys: list[str], left: str, right: str):
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys], F.lit(True))
-
-
 def _distributed(freq: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
     gkey = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     f = freq.withColumn("_g", gkey)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from placelens.functions.text import tokens
 
-MAX_INLINE_WORDS = 250_000
+# A literal map is scanned per lookup, so only small lexicons are inlined; larger ones are joined.
+MAX_INLINE_WORDS = 2_000
 
 
 def _label(score):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "spark.placelens.output.dir"
@@ -48,16 +46,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "placelens", *parts])
 
 
-def fresh_output_path(spark: SparkSession, *parts: str) -> str:
-    """Like output_path, with a unique last component so concurrent runs never share a target."""
-    return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else output_path(spark, uuid.uuid4().hex[:12])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for APIs that need a plain path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm

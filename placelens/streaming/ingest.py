@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.operators.census import population_rows
+from placelens.operators.census import latest_per_area, population_rows
 from placelens.sources import landing as L
 
 LANDING_LINE_SCHEMA = "file_path string, line_no bigint, line string, landed_at timestamp_ntz"
@@ -138,7 +138,4 @@ def census_stream(spark: SparkSession, source_dir: str, glob: str, table_dir: st
 
 def read_population(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per area from the latest payload holding it (an identical refetch only moves fetched_at)."""
-    keys = ["geography", "state_fips", "county_fips"]
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct("name", "population", "fetched_at"), "fetched_at").alias("r"))
-    return latest.select(*keys, "r.name", "r.population", "r.fetched_at")
+    return latest_per_area(spark.read.parquet(table_dir))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from placelens.plans.features import prepare_training_set
 

@@ -24,7 +24,10 @@ def test_csv_round_trip_keeps_nested_and_padding(spark, tmp_path):
     assert len(list_data_files(spark, dst, ".csv")) == 1
     back = sinks.read_csv(spark, dst, "gmap_id string, name string, address string, avg_rating double, num_of_reviews bigint, category_json string, hours_json string, misc_json string")
     cols = flat.columns
-    key = lambda r: repr(tuple(r[c] for c in cols))
+
+    def key(r):
+        return repr(tuple(r[c] for c in cols))
+
     assert sorted(map(key, back.collect())) == sorted(map(key, flat.collect()))
     names = places.schema["MISC"].dataType.names
     for r in sinks.nested_to_json(places, {"misc_json": "MISC", "hours_json": "hours"}).collect():
