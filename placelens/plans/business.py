@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placelens.operators import businesses as B
 from placelens.operators.relational import encode_with_dimension
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.sources.sinks import publish_overwrite
 from placelens.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def normalize_businesses(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        table = publish_overwrite(df, name, output_path(spark, "warehouse", name))
+        table = publish_overwrite(df, name, job_path(spark, folder, "warehouse", name))
         counts.append((name, table.count()))
         return table
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placelens.operators import census as C
 from placelens.operators.places import current_places
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.sources.sinks import export_csv
 from placelens.sources.tables import read_table
 
@@ -38,5 +38,5 @@ def census_state_density(spark: SparkSession, folder: str) -> DataFrame:
     ranked = C.state_density(read_table(spark, folder, "census_payloads"), read_table(spark, folder, "land_areas")).orderBy(
         F.col("density").desc_nulls_last(), F.col("name").asc()
     )
-    export_csv(ranked, output_path(spark, "exports", "state_density_people_per_sq_mile"))
+    export_csv(ranked, job_path(spark, folder, "exports", "state_density_people_per_sq_mile"))
     return ranked

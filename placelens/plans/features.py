@@ -11,7 +11,7 @@ from placelens.operators import model as M
 from placelens.operators import places as P
 from placelens.operators.census import enrich_with_census
 from placelens.operators.relational import ranked
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ def prepare_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored_classifier(spark: SparkSession, folder: str) -> DataFrame:
     prepared = _prepared(spark, folder).select("gmap_id", "split", "label", "features", "weight").checkpoint(eager=True)
-    scored = M.train_classifier(prepared, output_path(spark, "models", "success_classifier"))
+    scored = M.train_classifier(prepared, job_path(spark, folder, "models", "success_classifier"))
     return scored.checkpoint(eager=True)
 
 
@@ -92,4 +92,4 @@ def train_rating_regressor(spark: SparkSession, folder: str, top_categories: int
         ),
     )
     rated = flagged.where(F.col("avg_rating").isNotNull()).select("gmap_id", "split", "avg_rating", "features").checkpoint(eager=True)
-    return M.train_regressor(rated, output_path(spark, "models", "rating_regressor"))
+    return M.train_regressor(rated, job_path(spark, folder, "models", "rating_regressor"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placelens.functions.address import with_address_parts
 from placelens.operators import places as P
 from placelens.operators.relational import encode_with_dimension
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.sources.sinks import publish_overwrite
 from placelens.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def publish_place_tables(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        table = publish_overwrite(df, name, output_path(spark, "warehouse", name))
+        table = publish_overwrite(df, name, job_path(spark, folder, "warehouse", name))
         counts.append((name, table.count()))
         return table
 

@@ -11,7 +11,7 @@ from placelens.operators import kpi as K
 from placelens.operators import reviews as R
 from placelens.operators import sentiment as S
 from placelens.operators.places import current_places
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def repeated_review_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_place_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplicated reviews, written to the shared output folder and read back."""
-    dst = output_path(spark, "tables", "distinct_place_reviews")
+    dst = job_path(spark, folder, "tables", "distinct_place_reviews")
     R.distinct_reviews(_reviews(spark, folder)).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
 
@@ -139,7 +139,7 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Scored and labelled reviews, written to the shared output folder and read back."""
-    dst = output_path(spark, "tables", "label_sentiment")
+    dst = job_path(spark, folder, "tables", "label_sentiment")
     _labelled(spark, folder).select("user_id", "gmap_id", "time", "rating", "score", "label").write.mode(
         "overwrite"
     ).parquet(dst)

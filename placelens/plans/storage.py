@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators.reviews import split_halves
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.sources import sinks
 from placelens.sources.tables import read_table
 
@@ -20,27 +20,27 @@ CSV_SCHEMA = (
 def load_business_reviews_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the business reviews, unchanged, to the warehouse review table; returns the rows appended."""
     rows = read_table(spark, folder, "business_reviews").select(*BUSINESS_REVIEW_COLUMNS)
-    sinks.publish_append(rows, "business_reviews_appended", output_path(spark, "warehouse", "business_reviews_appended"))
+    sinks.publish_append(rows, "business_reviews_appended", job_path(spark, folder, "warehouse", "business_reviews_appended"))
     return rows
 
 
 def publish_business_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the business reviews into the keyed review table; reloading the same rows adds nothing."""
     rows = read_table(spark, folder, "business_reviews").select(*BUSINESS_REVIEW_COLUMNS)
-    target = output_path(spark, "warehouse", "business_reviews_merged")
-    staging = output_path(spark, "staging", "business_reviews_merged")
+    target = job_path(spark, folder, "warehouse", "business_reviews_merged")
+    staging = job_path(spark, folder, "staging", "business_reviews_merged")
     return sinks.merge_by_key(rows, target, "review_id", staging)
 
 
 def write_reviews_chunked(spark: SparkSession, folder: str, rows_per_file: int = 200_000) -> DataFrame:
-    dst = output_path(spark, "tables", "write_reviews_chunked")
+    dst = job_path(spark, folder, "tables", "write_reviews_chunked")
     sinks.write_chunked(read_table(spark, folder, "business_reviews").select(*BUSINESS_REVIEW_COLUMNS), dst, rows_per_file)
     return spark.read.parquet(dst)
 
 
 def compact_place_files(spark: SparkSession, folder: str, files: int = 1) -> DataFrame:
     """Rewrite the place files as at most ``files`` files with every column; inputs are left as they are."""
-    dst = output_path(spark, "tables", "compact_place_files")
+    dst = job_path(spark, folder, "tables", "compact_place_files")
     sinks.compact(read_table(spark, folder, "places"), dst, files)
     return spark.read.parquet(dst).select("gmap_id", "name", "address", "avg_rating", "num_of_reviews", "category")
 
@@ -51,7 +51,7 @@ def export_places_csv(spark: SparkSession, folder: str) -> DataFrame:
     flat = sinks.nested_to_json(p, {"category_json": "category", "hours_json": "hours", "misc_json": "MISC"}).select(
         "gmap_id", "name", "address", "avg_rating", "num_of_reviews", "category_json", "hours_json", "misc_json"
     )
-    dst = output_path(spark, "exports", "places_csv")
+    dst = job_path(spark, folder, "exports", "places_csv")
     sinks.export_csv(flat, dst)
     return sinks.read_csv(spark, dst, CSV_SCHEMA)
 
@@ -59,7 +59,7 @@ def export_places_csv(spark: SparkSession, folder: str) -> DataFrame:
 def split_reviews_in_halves(spark: SparkSession, folder: str) -> DataFrame:
     """Label business reviews head/tail by review id and write each half as its own dataset."""
     labelled = split_halves(read_table(spark, folder, "business_reviews").select("review_id"), "review_id")
-    root = output_path(spark, "tables", "split_reviews_in_halves")
+    root = job_path(spark, folder, "tables", "split_reviews_in_halves")
     labelled = labelled.checkpoint(eager=True)
     for half in ("head", "tail"):
         labelled.where(F.col("half") == half).write.mode("overwrite").parquet(f"{root}/{half}")

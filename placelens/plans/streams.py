@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelens.session import output_path
+from placelens.session import job_path
 from placelens.streaming import ingest as S
 
 
 def place_review_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the review table into per-place totals; rerunning adds nothing already counted."""
-    root = output_path(spark, "streams", "place_review_stats", S.source_tag(folder))
+    root = job_path(spark, folder, "streams", "place_review_stats")
     S.review_stats_stream(spark, folder, "place_reviews.parquet", f"{root}/table", f"{root}/checkpoint")
     return S.read_review_stats(spark, f"{root}/table")
 
 
 def ingest_census_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Stream census payloads into the population table, latest payload per area winning."""
-    root = output_path(spark, "streams", "census_population", S.source_tag(folder))
+    root = job_path(spark, folder, "streams", "census_population")
     S.census_stream(spark, folder, "census_payloads.parquet", f"{root}/table", f"{root}/checkpoint")
     return S.read_population(spark, f"{root}/table")

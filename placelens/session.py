@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "spark.placelens.output.dir"
@@ -46,6 +48,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "placelens", *parts])
 
 
+def source_tag(path: str) -> str:
+    """Short stable tag of an input location, so each input gets its own outputs and checkpoints."""
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, folder: str, kind: str, name: str) -> str:
+    """Where a job reading ``folder`` writes its ``kind`` output (tables, rejects, exports, ...)."""
+    return output_path(spark, kind, name, source_tag(folder))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm

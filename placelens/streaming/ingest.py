@@ -10,8 +10,6 @@ version, so no micro-batch ever rewrites the whole table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ REVIEW_SCHEMA = (
 CENSUS_SCHEMA = "fetched_at timestamp_ntz, geography string, state_fips string, payload string"
 
 
-def source_tag(path: str) -> str:
-    """Short stable tag of an input location, so each source gets its own table and checkpoint."""
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
 def _write_batch(df: DataFrame, dst: str, batch_id: int, partition_by: list[str]) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
