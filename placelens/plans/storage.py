@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators.reviews import split_halves
-from placelens.session import job_path
+from placelens.session import job_path, output_path
 from placelens.sources import sinks
 from placelens.sources.tables import read_table
 
@@ -20,7 +20,7 @@ CSV_SCHEMA = (
 def load_business_reviews_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the business reviews, unchanged, to the warehouse review table; returns the rows appended."""
     rows = read_table(spark, folder, "business_reviews").select(*BUSINESS_REVIEW_COLUMNS)
-    sinks.publish_append(rows, "business_reviews_appended", job_path(spark, folder, "warehouse", "business_reviews_appended"))
+    sinks.publish_append(rows, "business_reviews_appended", output_path(spark, "warehouse", "business_reviews_appended"))
     return rows
 
 
