@@ -88,6 +88,7 @@ def test_hours_odd_entries_and_schedule(spark):
 
 
 def test_address_parts(spark):
+    # Made-up addresses for the test, including partial and malformed ones.
     rows = [
         ("Blue Fork, 1 Main St, Newark, NJ 07102, United States",),
         ("Blue Fork, 1 Main St, Newark, NJ 07102",),
@@ -109,6 +110,7 @@ def test_address_parts(spark):
 
 
 def test_current_places_picks_latest_snapshot(spark):
+    # Made-up snapshots of two places for the test.
     rows = [
         place("p", ["Cafe"], name="old", address="b", rating=4.0, reviews=10),
         place("p", ["Bar", "Cafe"], name="new", address="a", rating=4.5, reviews=12),

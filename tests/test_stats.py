@@ -107,6 +107,7 @@ def test_months_with_gaps_and_sentiment(spark):
 
 
 def test_review_density_example(spark):
+    # Made-up places and addresses for the test.
     cur = spark.createDataFrame(
         [
             ("a", "A, 1 St, X, NJ 07102, United States", ["Restaurant"]),
