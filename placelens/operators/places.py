@@ -134,13 +134,12 @@ def current_places(places: DataFrame) -> DataFrame:
     snapshots = places.groupBy("gmap_id").agg(
         F.min_by(chosen, sort_key).alias("c"), F.count(F.lit(1)).alias("snapshot_rows")
     )
-    # Distinct (place, category) pairs first (combined map-side), so a place repeated many times
-    # never builds a long list; each place's list is bounded by its distinct categories.
+    # Category sets over exploded items: collect_set de-duplicates map-side, so a place repeated
+    # many times never builds a long list; each set is bounded by the place's distinct categories.
     cats = (
         category_items(places)
-        .distinct()
         .groupBy("gmap_id")
-        .agg(F.array_sort(F.collect_list("category_name")).alias("categories"))
+        .agg(F.array_sort(F.collect_set("category_name")).alias("categories"))
     )
     return snapshots.join(cats, "gmap_id", "left").select(
         "gmap_id", "c.name", "c.address", "c.latitude", "c.longitude", "c.avg_rating", "c.num_of_reviews",

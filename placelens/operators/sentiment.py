@@ -34,14 +34,18 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "text"
         # Lexicon scores have few decimals; rounding removes float noise so cancelling words sum to 0.
         score = F.when(text.isNotNull(), F.round(F.aggregate(per_token, F.lit(0.0), lambda a, b: a + b), 9))
         return reviews.withColumn("score", score).withColumn("label", _label(F.col("score")))
-    keyed = reviews.withColumn("_rid", F.monotonically_increasing_id())
-    toks = keyed.select("_rid", F.explode(tokens(text)).alias("w"))
+    # Large lexicon: a score depends only on the text, so tokens are keyed by a hash of the text
+    # and their position (a deterministic key that survives task retries). Only tokens found in
+    # the lexicon are shuffled; repeated texts share one score.
+    keyed = reviews.withColumn("_th", F.sha2(text, 256))
+    toks = keyed.where(text.isNotNull()).select("_th", F.posexplode(tokens(text)).alias("_pos", "w"))
     lex_df = lexicon.select(F.lower("word").alias("w"), F.col("score").cast("double").alias("s"))
-    sums = toks.join(lex_df, "w").groupBy("_rid").agg(F.sum("s").alias("_s"))
-    out = keyed.join(sums, "_rid", "left").withColumn(
+    matched = toks.join(lex_df, "w").groupBy("_th", "_pos").agg(F.first("s").alias("s"))
+    sums = matched.groupBy("_th").agg(F.sum("s").alias("_s"))
+    out = keyed.join(sums, "_th", "left").withColumn(
         "score", F.when(text.isNotNull(), F.round(F.coalesce("_s", F.lit(0.0)), 9))
     )
-    return out.drop("_rid", "_s").withColumn("label", _label(F.col("score")))
+    return out.drop("_th", "_s").withColumn("label", _label(F.col("score")))
 
 
 def _labelled_only(labelled: DataFrame, text_col: str = "text") -> DataFrame:

@@ -193,3 +193,18 @@ def test_owner_response_and_reviewers(spark):
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert [(r.user_id, r.reviews) for r in top] == want
     assert math.isclose(top[-1].cumulative_share, sum(n for _, n in want) / counts.sum())
+
+
+def test_sentiment_join_path_matches_inline(spark, monkeypatch):
+    from placelens.operators import sentiment as S
+
+    # Made-up review texts for the test, with repeats, case, apostrophes and no text.
+    texts = ["GREAT food, great staff", "awful... not great", "don't go", None, "GREAT food, great staff", "plain"]
+    reviews = spark.createDataFrame([(f"u{i}", t) for i, t in enumerate(texts)], "user_id string, text string")
+    lex = spark.createDataFrame([("great", 3.1), ("awful", -2.5), ("don't", -1.0)], "word string, score double")
+    inline = {r.user_id: (r.score, r.label) for r in S.score_reviews(reviews, lex).collect()}
+    monkeypatch.setattr(S, "MAX_INLINE_WORDS", 0)
+    joined = {r.user_id: (r.score, r.label) for r in S.score_reviews(reviews, lex).collect()}
+    assert inline == joined
+    assert inline["u0"] == (6.2, "positive") and inline["u3"] == (None, None) and inline["u5"] == (0.0, "neutral")
+    assert inline["u1"] == (0.6, "positive") and inline["u2"] == (-1.0, "negative")
