@@ -42,3 +42,12 @@ def business_hours(businesses: DataFrame) -> DataFrame:
 
 def filter_state(businesses: DataFrame, code: str) -> DataFrame:
     return businesses.where(F.lower(F.col("state")) == code.lower())
+
+
+def business_category_star(businesses: DataFrame) -> DataFrame:
+    """Businesses joined to category names and ids, one row per business and distinct category."""
+    dim, _ = category_tables(businesses)
+    pairs = category_items(businesses).distinct()
+    return pairs.join(dim, "category_name").join(
+        businesses.select("business_id", "name", "city", "state", "stars", "review_count"), "business_id"
+    ).select("business_id", "category_name", "category_id", "name", "city", "state", "stars", "review_count")

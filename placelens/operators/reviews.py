@@ -93,3 +93,40 @@ def filter_unfavourable(reviews: DataFrame, stars_col: str | None = "rating", la
     if label_col:
         return reviews.where(F.col(label_col).isin("negative", "neutral"))
     return reviews.where(F.col(stars_col) <= max_stars)
+
+
+FILE_NUMBER_PATTERN = r"/([0-9]+)\.[^/.]+$"
+
+
+def late_landed(reviews: DataFrame) -> DataFrame:
+    """Per state folder: rows, rows with a time, and rows that landed late, meaning their time is
+    earlier than the latest time already seen in an earlier file of the same folder (files in
+    numeric order). File-level maxima are one row per file, so the running maximum over a folder's
+    files is a small window; review rows meet it through a join on (state, file)."""
+    r = tag_state(reviews).where(F.col("state").isNotNull()).withColumn(
+        "_file", F.regexp_extract("source_file", FILE_NUMBER_PATTERN, 1).try_cast("long")
+    )
+    per_file = r.groupBy("state", "_file").agg(F.max("time").alias("_max"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("state").orderBy(F.col("_file").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_file.withColumn("_prior", F.max("_max").over(w)).select("state", "_file", "_prior")
+    flagged = r.join(before, ["state", "_file"], "left")
+    late = F.col("time").isNotNull() & (F.col("time") < F.col("_prior"))
+    return flagged.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("time").alias("timed"),
+        F.count_if(late).alias("late"),
+    ).withColumn("late_share", F.col("late") / F.col("timed"))
+
+
+TRANSLATED_PATTERN = r"\(Translated[^)]*\)[\s\S]*\(Original\)"
+
+
+def translated_share(reviews: DataFrame) -> DataFrame:
+    """Per state folder: reviews with text, those holding a '(Translated ...) ... (Original)' pair,
+    and their share."""
+    r = tag_state(reviews).where(F.col("state").isNotNull() & F.col("text").isNotNull())
+    return r.groupBy("state").agg(
+        F.count(F.lit(1)).alias("with_text"), F.count_if(F.col("text").rlike(TRANSLATED_PATTERN)).alias("translated")
+    ).withColumn("translated_share", F.col("translated") / F.col("with_text"))

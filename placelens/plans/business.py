@@ -50,3 +50,7 @@ def normalize_businesses(spark: SparkSession, folder: str) -> DataFrame:
     publish("business_attribute_items", B.attribute_items(b))
     publish("business_hours", B.business_hours(b))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def business_category_star(spark: SparkSession, folder: str) -> DataFrame:
+    return B.business_category_star(_b(spark, folder))

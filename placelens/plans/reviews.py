@@ -167,3 +167,13 @@ def owner_response_rate(spark: SparkSession, folder: str) -> DataFrame:
 def reviewer_concentration(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The most active reviewers and the cumulative share of all map reviews they wrote."""
     return A.reviewer_concentration(_reviews(spark, folder).select("user_id"), k)
+
+
+def late_landed_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state folder, how many map reviews landed after later-dated reviews in earlier files."""
+    return R.late_landed(_reviews(spark, folder).select("time", "source_file"))
+
+
+def translated_review_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state folder, the share of map reviews whose text holds a translated/original pair."""
+    return R.translated_share(_reviews(spark, folder).select("text", "source_file"))
