@@ -73,7 +73,7 @@ def train_classifier(prepared: DataFrame, model_path: str, folds: int = 3, seed:
     gbt = GBTClassifier(featuresCol="fv", labelCol="label_d", maxIter=20, seed=seed)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build()
     cv = CrossValidator(
-        estimator=gbt, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+        estimator=gbt, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=4,
         evaluator=BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction"),
     )
     model = cv.fit(fit_rows).bestModel
