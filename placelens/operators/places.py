@@ -14,7 +14,7 @@ from pyspark.sql.types import MapType, StructType
 
 from placelens.functions import hours as H
 from placelens.functions.categories import clean_category_list
-from placelens.operators.relational import assign_ids, encode_with_dimension
+from placelens.operators.relational import assign_ids, assign_ids_within, encode_with_dimension
 
 SITE_COLUMNS = ["gmap_id", "name", "address", "latitude", "longitude", "avg_rating", "num_of_reviews", "url"]
 
@@ -68,8 +68,17 @@ def attribute_items(places: DataFrame, col: str = "MISC") -> DataFrame:
 def attribute_tables(places: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(type dimension, value dimension, bridge). Value ids are global across types."""
     items = attribute_items(places)
-    types = assign_ids(items, "attribute_type", "attribute_type_id")
-    values = assign_ids(items, "attribute_value", "attribute_value_id")
+    stacked = items.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("type").alias("kind"), F.col("attribute_type").alias("name")),
+                F.struct(F.lit("value").alias("kind"), F.col("attribute_value").alias("name")),
+            )
+        )
+    )
+    ids = assign_ids_within(stacked, "kind", "name", "id")
+    types = ids.where(F.col("kind") == "type").select(F.col("name").alias("attribute_type"), F.col("id").alias("attribute_type_id"))
+    values = ids.where(F.col("kind") == "value").select(F.col("name").alias("attribute_value"), F.col("id").alias("attribute_value_id"))
     bridge = (
         items.where(F.col("attribute_value").isNotNull())
         .join(types, "attribute_type")

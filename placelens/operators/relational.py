@@ -49,6 +49,22 @@ def assign_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None =
     return _with_offsets(numbered).select(F.col(key), (F.col("_offset") + F.col("_local")).cast(dtype).alias(id_col))
 
 
+def assign_ids_within(keys: DataFrame, group: str, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
+    """Dense ids 1..n per ``group`` over the distinct ``key`` values of that group, in ascending
+    (binary, NULL first) key order: several dimensions numbered in one pass. Positions come from
+    one range-partitioned numbering over (group, key); each group's first position (one small row
+    per group) is subtracted."""
+    distinct = keys.select(group, key).distinct()
+    order = [F.col(group).asc_nulls_first(), F.col(key).asc_nulls_first()]
+    numbered = _with_offsets(_numbered_ranges(distinct, order, None, partitions)).select(
+        group, key, (F.col("_offset") + F.col("_local")).alias("_pos")
+    )
+    starts = numbered.groupBy(group).agg(F.min("_pos").alias("_start"))
+    return numbered.join(F.broadcast(starts), group).select(
+        group, key, (F.col("_pos") - F.col("_start") + 1).cast("int").alias(id_col)
+    )
+
+
 def encode_with_dimension(df: DataFrame, dim: DataFrame, on: str, id_col: str) -> DataFrame:
     """Replace the natural key ``on`` by the dimension's surrogate id (inner join, column kept in place)."""
     joined = df.join(dim, on, "inner")

@@ -98,8 +98,9 @@ def publish_place_tables(spark: SparkSession, folder: str) -> DataFrame:
     cat_dim = publish("place_category_dim", P.category_tables(places)[0])
     publish("place_category_bridge", encode_with_dimension(P.category_items(places), cat_dim, "category_name", "category_id"))
     items = P.attribute_items(places)
-    types = publish("attribute_type_dim", P.attribute_tables(places)[0])
-    values = publish("attribute_value_dim", P.attribute_tables(places)[1])
+    type_dim, value_dim, _ = P.attribute_tables(places)
+    types = publish("attribute_type_dim", type_dim)
+    values = publish("attribute_value_dim", value_dim)
     bridge = (
         items.where(F.col("attribute_value").isNotNull())
         .join(types, "attribute_type")
