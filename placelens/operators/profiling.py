@@ -134,11 +134,11 @@ def completeness_matrix(by_group: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL (a NULL group is still a group)."""
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a NULL group is still a group)."""
     renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def iqr_outliers(df: DataFrame, cols: list[str], by: list[str] | None = None, k: float = 1.5, names: dict[str, Column] | None = None) -> DataFrame:
@@ -151,7 +151,7 @@ def iqr_outliers(df: DataFrame, cols: list[str], by: list[str] | None = None, k:
     keys = [*by, "column_name"]
     long = long_values(df, cols, by, names)
     rows = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    quart = _null_safe_join(rows, exact_quantiles(long, keys, [0.25, 0.75]), keys)
+    quart = _null_safe_join(rows, exact_quantiles(long, keys, [0.25, 0.75]), keys, "left")
     fences = quart.select(
         *keys,
         F.col("q")[0].alias("q1"),
@@ -164,7 +164,7 @@ def iqr_outliers(df: DataFrame, cols: list[str], by: list[str] | None = None, k:
     counts = flagged.groupBy(*keys).agg(
         F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias("outliers")
     )
-    out = _null_safe_join(fences, counts, keys)
+    out = _null_safe_join(fences, counts, keys, "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)))
     return out.select(
         *keys, "q1", "q3", "iqr", "lower_fence", "upper_fence", "outliers", "rows",
         (100.0 * F.col("outliers") / F.col("rows")).alias("outlier_pct"),

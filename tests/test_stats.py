@@ -208,3 +208,10 @@ def test_sentiment_join_path_matches_inline(spark, monkeypatch):
     assert inline == joined
     assert inline["u0"] == (6.2, "positive") and inline["u3"] == (None, None) and inline["u5"] == (0.0, "neutral")
     assert inline["u1"] == (0.6, "positive") and inline["u2"] == (-1.0, "negative")
+
+
+def test_iqr_all_null_column_keeps_its_row(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
+    got = {r.column_name: r for r in Q.iqr_outliers(df, ["a", "b"]).collect()}
+    assert got["b"].q1 is None and got["b"].outliers == 0 and got["b"].rows == 2
+    assert got["a"].q1 == 1.25
