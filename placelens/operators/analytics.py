@@ -212,15 +212,11 @@ def reviewer_concentration(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most active reviewers: reviews, share of all reviews, and the cumulative share of
     the top ranks, to size how much a few users weigh in every review measure."""
     per_user = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
-    total = reviews.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = reviews.select(F.count(F.lit(1))).scalar()
     top = ranked(per_user, [F.col("reviews").desc(), F.col("user_id").asc()], k)
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        top.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select(
-            "rank", "user_id", "reviews",
-            (F.col("reviews") / F.col("_total")).alias("share"),
-            (F.sum("reviews").over(w) / F.col("_total")).alias("cumulative_share"),
-        )
+    return top.select(
+        "rank", "user_id", "reviews",
+        (F.col("reviews") / total).alias("share"),
+        (F.sum("reviews").over(w) / total).alias("cumulative_share"),
     )

@@ -71,19 +71,17 @@ def attribute_features(places: DataFrame, items: DataFrame, top_n: int = 10) ->
     """Attribute count and one-hot flags of the ``top_n`` most held attribute pairs, per place."""
     pairs = attribute_pairs(items)
     top = top_attribute_pairs(pairs, top_n)
-    names = top.agg(F.array_sort(F.collect_list(F.struct("rank", "pair_name"))).alias("t")).select(
-        F.col("t.pair_name").alias("names"), F.lit(1).alias("_one")
-    )
+    names = top.agg(F.array_sort(F.collect_list(F.struct("rank", "pair_name"))).alias("t")).select("t.pair_name").scalar()
     held = pairs.join(F.broadcast(top.select("attribute_type", "attribute_value", "pair_name")), ["attribute_type", "attribute_value"])
     held = held.groupBy("gmap_id").agg(F.collect_set("pair_name").alias("held"))
     counts = pairs.groupBy("gmap_id").agg(F.count(F.lit(1)).alias("attribute_count"))
     ids = places.select("gmap_id").distinct()
-    base = ids.join(counts, "gmap_id", "left").join(held, "gmap_id", "left").withColumn("_one", F.lit(1))
+    # Subqueries cannot sit inside a lambda, so the top names are bound to a column first.
+    base = ids.join(counts, "gmap_id", "left").join(held, "gmap_id", "left").withColumn("_names", names)
     flags = F.map_from_arrays(
-        F.col("names"),
-        F.transform(F.col("names"), lambda n: F.coalesce(F.array_contains(F.col("held"), n), F.lit(False))),
+        F.col("_names"), F.transform("_names", lambda n: F.coalesce(F.array_contains(F.col("held"), n), F.lit(False)))
     )
-    return base.join(F.broadcast(names), "_one").select(
+    return base.select(
         "gmap_id", F.coalesce("attribute_count", F.lit(0)).cast("bigint").alias("attribute_count"), flags.alias("flags")
     )
 

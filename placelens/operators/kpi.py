@@ -64,13 +64,7 @@ def success_label_top_quartile(current: DataFrame) -> DataFrame:
         )
     )
     qs = exact_quantiles(long, ["k"], [0.75])
-    q = qs.agg(
-        F.max(F.when(F.col("k") == "r", F.col("q")[0])).alias("r75"),
-        F.max(F.when(F.col("k") == "n", F.col("q")[0])).alias("n75"),
-    )
-    ok = (F.col("avg_rating") >= F.col("r75")) & (F.col("num_of_reviews") >= F.col("n75"))
-    return (
-        current.select("gmap_id", "avg_rating", "num_of_reviews", F.lit(1).alias("_one"))
-        .join(F.broadcast(q.withColumn("_one", F.lit(1))), "_one")
-        .select("gmap_id", "r75", "n75", F.coalesce(ok, F.lit(False)).alias("success"))
-    )
+    r75 = qs.where(F.col("k") == "r").select(F.col("q")[0]).scalar()
+    n75 = qs.where(F.col("k") == "n").select(F.col("q")[0]).scalar()
+    ok = (F.col("avg_rating") >= r75) & (F.col("num_of_reviews") >= n75)
+    return current.select("gmap_id", r75.alias("r75"), n75.alias("n75"), F.coalesce(ok, F.lit(False)).alias("success"))

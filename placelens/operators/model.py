@@ -30,29 +30,29 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "gmap_id",
 
 def impute_and_scale(df: DataFrame, features: list[str], split_col: str = "split") -> DataFrame:
     """Replace NULLs by the train mean, then standardise with the train mean and sample std
-    (0 when the std is 0 or undefined). Statistics come from train rows only."""
+    (0 when the std is 0 or undefined). Statistics come from train rows only: one aggregate row,
+    computed once and bound into the expressions as constants."""
     train = df.where(F.col(split_col) == "train")
     stats = train.agg(
-        *[F.avg(F.col(f).cast("double")).alias(f"m_{i}") for i, f in enumerate(features)],
-        *[F.stddev_samp(F.col(f).cast("double")).alias(f"s_{i}") for i, f in enumerate(features)],
-    ).withColumn("_one", F.lit(1))
-    j = df.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
+        *[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
+        *[F.stddev_samp(F.col(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)],
+    ).first()
     scaled = []
     for i, f in enumerate(features):
-        x = F.coalesce(F.col(f).cast("double"), F.col(f"m_{i}"))
-        s = F.col(f"s_{i}")
-        scaled.append(F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((x - F.col(f"m_{i}")) / s))
-    return j.withColumn("features", F.array(*scaled)).drop("_one", *[f"m_{i}" for i in range(len(features))], *[f"s_{i}" for i in range(len(features))])
+        mean, std = stats[f"m{i}"], stats[f"s{i}"]
+        x = F.coalesce(F.col(f).cast("double"), F.lit(mean).cast("double"))
+        scaled.append(F.lit(0.0) if not std else (x - F.lit(mean)) / F.lit(std))
+    return df.withColumn("features", F.array(*scaled))
 
 
 def class_weights(df: DataFrame, label: str = "label", split_col: str = "split") -> DataFrame:
-    """weight = train rows / (2 * train rows of the row's class)."""
-    train = df.where(F.col(split_col) == "train")
-    per = train.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
-    tot = train.agg(F.count(F.lit(1)).alias("_t"))
-    w = per.withColumn("_one", F.lit(1)).join(F.broadcast(tot.withColumn("_one", F.lit(1))), "_one")
-    w = w.select(label, (F.col("_t") / (2.0 * F.col("_c"))).alias("weight"))
-    return df.join(F.broadcast(w), label, "left")
+    """weight = train rows / (2 * train rows of the row's class), for 0/1 labels."""
+    counts = df.where(F.col(split_col) == "train").agg(
+        F.count(F.lit(1)).alias("t"), F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")
+    ).first()
+    w1 = counts["t"] / (2.0 * counts["p"]) if counts["p"] else None
+    w0 = counts["t"] / (2.0 * counts["n"]) if counts["n"] else None
+    return df.withColumn("weight", F.when(F.col(label) == 1, F.lit(w1)).when(F.col(label) == 0, F.lit(w0)).cast("double"))
 
 
 def _vectors(df: DataFrame, col: str = "features") -> DataFrame:
@@ -118,7 +118,7 @@ def evaluate_classifier(scored: DataFrame) -> DataFrame:
     )
     cum = prefix_sums(per_p, ["probability"], "n", "_neg_le")
     auc_num = cum.agg(F.sum(F.col("p") * (F.col("_neg_le") - F.col("n") + 0.5 * F.col("n"))).alias("u"))
-    j = counts.withColumn("_one", F.lit(1)).join(auc_num.withColumn("_one", F.lit(1)), "_one")
+    j = counts.withColumn("u", auc_num.select("u").scalar())
     precision = F.try_divide(F.col("tp"), (F.col("tp") + F.col("fp")).cast("double"))
     recall = F.try_divide(F.col("tp"), (F.col("tp") + F.col("fn")).cast("double"))
     f1 = F.try_divide(2 * precision * recall, precision + recall)

@@ -15,8 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from placelens.operators.quantiles import exact_quantiles
 
-_JOIN_ONE = "_one"
-
 
 def _value(c: str, dtype) -> Column:
     """Column as double with NaN mapped to NULL (NaN is a value in Spark, missing in data audits)."""
@@ -221,17 +219,20 @@ def equal_width_bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
 
 
 def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
-    """Counts in ``bins`` equal-width bins between the column's min and max; empty bins included."""
+    """Counts in ``bins`` equal-width bins between the column's min and max; empty bins included.
+
+    The bounds are scalar subqueries (one small aggregate, computed once), so no join is needed to
+    bring them to the rows.
+    """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    keyed = vals.withColumn(_JOIN_ONE, F.lit(1)).join(F.broadcast(stats.withColumn(_JOIN_ONE, F.lit(1))), _JOIN_ONE)
-    counts = keyed.groupBy(equal_width_bin(F.col("v"), F.col("lo"), F.col("hi"), bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = stats.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / bins
-    grid = grid.select(
-        "bin",
-        (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
-        F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * w).alias("upper"),
+    lo = vals.select(F.min("v")).scalar()
+    hi = vals.select(F.max("v")).scalar()
+    counts = vals.groupBy(equal_width_bin(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    w = (hi - lo) / bins
+    grid = vals.sparkSession.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (lo + (F.col("id") - 1) * w).alias("lower"),
+        F.when(F.col("id") == bins, hi).otherwise(lo + F.col("id") * w).alias("upper"),
     )
     return grid.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
@@ -257,30 +258,34 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
     Values are first reduced to (value, multiplicity); each distinct value then contributes to every
     grid point through a generated array, and contributions are summed per point. The work is
-    points x distinct values, never values x values.
+    points x distinct values, never values x values. Count, deviation and range are scalar
+    subqueries.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = vals.agg(
-        F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).where((F.col("n") >= 2) & (F.col("s") > 0))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-    distinct = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    keyed = distinct.withColumn(_JOIN_ONE, F.lit(1)).join(F.broadcast(stats.withColumn(_JOIN_ONE, F.lit(1))), _JOIN_ONE)
-    step = (F.col("hi") - F.col("lo")) / (points - 1)
+    n = vals.select(F.count("v")).scalar()
+    s = vals.select(F.stddev_samp("v")).scalar()
+    lo = vals.select(F.min("v")).scalar()
+    hi = vals.select(F.max("v")).scalar()
+    h = s * F.pow(n.cast("double"), -0.2)
+    step = (hi - lo) / (points - 1)
+    # Subqueries cannot sit inside a lambda, so the scalars are bound to columns first.
+    distinct = (
+        vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")).where((n >= 2) & (s > 0))
+        .withColumns({"_lo": lo, "_step": step, "_h": h})
+    )
     grid_idx = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = keyed.select(
-        "n", "h", "lo", "hi",
+    contrib = distinct.select(
         F.posexplode(
             F.transform(
                 grid_idx,
-                lambda i: F.col("c") * F.exp(-F.pow((F.col("lo") + i * step) - F.col("v"), 2) / (2 * F.col("h") * F.col("h"))),
+                lambda i: F.col("c") * F.exp(-F.pow((F.col("_lo") + i * F.col("_step")) - F.col("v"), 2) / (2 * F.col("_h") * F.col("_h"))),
             )
         ).alias("point", "k"),
     )
-    norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
-    return contrib.groupBy("point", "n", "h", "lo", "hi").agg(F.sum("k").alias("k")).select(
+    norm = n * h * math.sqrt(2 * math.pi)
+    return contrib.groupBy("point").agg(F.sum("k").alias("k")).select(
         F.col("point").cast("int").alias("point"),
-        F.when(F.col("point") == points - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * step).alias("x"),
+        F.when(F.col("point") == points - 1, hi).otherwise(lo + F.col("point") * step).alias("x"),
         (F.col("k") / norm).alias("density"),
     )
 
@@ -311,9 +316,9 @@ def pair_grid(df: DataFrame, x: Column, y: Column, bins: int = 10) -> DataFrame:
     pts = df.select(x.cast("double").alias("x"), y.cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    stats = pts.agg(F.min("x").alias("xlo"), F.max("x").alias("xhi"), F.min("y").alias("ylo"), F.max("y").alias("yhi"))
-    keyed = pts.withColumn(_JOIN_ONE, F.lit(1)).join(F.broadcast(stats.withColumn(_JOIN_ONE, F.lit(1))), _JOIN_ONE)
-    return keyed.groupBy(
-        equal_width_bin(F.col("x"), F.col("xlo"), F.col("xhi"), bins).alias("bin_x"),
-        equal_width_bin(F.col("y"), F.col("ylo"), F.col("yhi"), bins).alias("bin_y"),
+    xlo, xhi = pts.select(F.min("x")).scalar(), pts.select(F.max("x")).scalar()
+    ylo, yhi = pts.select(F.min("y")).scalar(), pts.select(F.max("y")).scalar()
+    return pts.groupBy(
+        equal_width_bin(F.col("x"), xlo, xhi, bins).alias("bin_x"),
+        equal_width_bin(F.col("y"), ylo, yhi, bins).alias("bin_y"),
     ).agg(F.count(F.lit(1)).alias("count"))

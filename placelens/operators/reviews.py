@@ -78,14 +78,9 @@ def split_halves(df: DataFrame, order_col: str) -> DataFrame:
     """
     from placelens.operators.relational import assign_ids
 
-    n = df.select(F.count(F.lit(1)).alias("n"))
+    half = (df.select(F.count(F.lit(1))).scalar() / 2).cast("long")
     pos = assign_ids(df, order_col, "_pos", dtype="long")
-    half = n.select((F.col("n") / 2).cast("long").alias("_half"), F.lit(1).alias("_one"))
-    return (
-        pos.withColumn("_one", F.lit(1))
-        .join(F.broadcast(half), "_one")
-        .select(order_col, F.when(F.col("_pos") <= F.col("_half"), "head").otherwise("tail").alias("half"))
-    )
+    return pos.select(order_col, F.when(F.col("_pos") <= half, "head").otherwise("tail").alias("half"))
 
 
 def filter_unfavourable(reviews: DataFrame, stars_col: str | None = "rating", label_col: str | None = None, max_stars: int = 3) -> DataFrame:

@@ -82,13 +82,13 @@ def train_rating_regressor(spark: SparkSession, folder: str, top_categories: int
     counts = table.select("gmap_id", F.explode("categories").alias("c")).groupBy("c").agg(F.count(F.lit(1)).alias("n"))
     top = ranked(counts, [F.col("n").desc(), F.col("c").asc()], top_categories).agg(
         F.array_sort(F.collect_list(F.struct("rank", "c"))).alias("t")
-    ).select(F.col("t.c").alias("top"), F.lit(1).alias("_one"))
+    ).select("t.c").scalar()
     prepared = M.impute_and_scale(M.stratified_split(table), X.MODEL_FEATURES)
-    flagged = prepared.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").withColumn(
+    flagged = prepared.withColumn("_top", top).withColumn(
         "features",
         F.concat(
             F.col("features"),
-            F.transform("top", lambda c: F.when(F.array_contains(F.col("categories"), c), 1.0).otherwise(0.0)),
+            F.transform("_top", lambda c: F.when(F.array_contains(F.col("categories"), c), 1.0).otherwise(0.0)),
         ),
     )
     rated = flagged.where(F.col("avg_rating").isNotNull()).select("gmap_id", "split", "avg_rating", "features").checkpoint(eager=True)
