@@ -114,10 +114,16 @@ def hours_rejects(places: DataFrame) -> DataFrame:
 
 
 def weekly_schedule(intervals: DataFrame, key: str = "gmap_id") -> DataFrame:
-    """One row per place and interval, with the days sharing it sorted and joined by ', '."""
-    return intervals.groupBy(key, "open_time", "close_time").agg(
-        F.concat_ws(", ", F.array_sort(F.collect_list("day"))).alias("days")
-    ).select(key, "days", "open_time", "close_time")
+    """One row per place and interval, with the days sharing it sorted and joined by ', '.
+
+    Days are counted first (combined map-side), so each group gathers at most its distinct days
+    with their multiplicities, however often a place row repeats; repeats still show in the text.
+    """
+    per_day = intervals.groupBy(key, "open_time", "close_time", "day").agg(F.count(F.lit(1)).alias("n"))
+    days = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("day", "n"))), lambda d: F.array_repeat(d["day"], d["n"].cast("int"))))
+    return per_day.groupBy(key, "open_time", "close_time").agg(F.concat_ws(", ", days).alias("days")).select(
+        key, "days", "open_time", "close_time"
+    )
 
 
 def current_places(places: DataFrame) -> DataFrame:
