@@ -74,12 +74,15 @@ def encode_with_dimension(df: DataFrame, dim: DataFrame, on: str, id_col: str) -
 def ranked(df: DataFrame, order: list[Column], k: int | None = None, offset: int = 0, rank_col: str = "rank") -> DataFrame:
     """Rows in ``order`` with a 1-based position; keep positions ``offset+1 .. offset+k``.
 
-    ``orderBy().limit()`` plans as a distributed TakeOrderedAndProject (each task keeps its own
-    top rows), so only ``offset + k`` rows reach the final numbering.
+    With ``k``, ``orderBy().limit()`` plans as a distributed TakeOrderedAndProject (each task keeps
+    its own top rows), so only ``offset + k`` rows reach the final numbering. Without ``k`` every
+    row is numbered through range partitioning and per-partition offsets, never in one task.
+    ``order`` should be a total order (end with a unique key) so positions are deterministic.
     """
     if k is None:
-        w = Window.orderBy(*order)
-        out = df.withColumn(rank_col, F.row_number().over(w))
+        cols = df.columns
+        numbered = _with_offsets(_numbered_ranges(df, order, None, None))
+        out = numbered.select(*cols, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col))
         return out.where(F.col(rank_col) > offset) if offset else out
     top = df.orderBy(*order).limit(offset + k)
     out = top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
