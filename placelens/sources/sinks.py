@@ -35,15 +35,20 @@ def publish_overwrite(df: DataFrame, table: str, location: str | None = None, fm
 
 
 def publish_append(df: DataFrame, table: str, location: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Append to a catalog table, creating it (at ``location``) if absent."""
+    """Append to a catalog table. An existing table keeps its own location; a new one is created
+    at ``location`` (by default under the shared output folder), picking up files already there."""
     spark = df.sparkSession
-    location = location or _table_location(spark, table)
-    if not spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table):
+        df.write.mode("append").format(fmt).saveAsTable(table)
+    else:
         from placelens.session import path_exists
 
+        location = location or _table_location(spark, table)
         if path_exists(spark, location):
             spark.catalog.createTable(table, path=location, source=fmt)
-    df.write.mode("append").format(fmt).option("path", location).saveAsTable(table)
+            df.write.mode("append").format(fmt).saveAsTable(table)
+        else:
+            df.write.mode("append").format(fmt).option("path", location).saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

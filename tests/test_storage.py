@@ -67,3 +67,11 @@ def test_halves(spark):
     ids = spark.range(0, 11).select(F.format_string("r%02d", "id").alias("review_id"))
     got = {r.review_id: r.half for r in split_halves(ids, "review_id").collect()}
     assert [got[f"r{i:02d}"] for i in range(11)] == ["head"] * 5 + ["tail"] * 6
+
+
+def test_append_twice_doubles(spark, tmp_path):
+    rows = spark.createDataFrame([("r1", 1.0), ("r2", 2.0)], "review_id string, stars double")
+    loc = str(tmp_path / "appended")
+    sinks.publish_append(rows, "appended_reviews_check", loc)
+    table = sinks.publish_append(rows, "appended_reviews_check", loc)
+    assert sorted(r.review_id for r in table.collect()) == ["r1", "r1", "r2", "r2"]
