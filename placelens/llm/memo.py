@@ -1,0 +1,28 @@
+"""A bounded memory of per-word results, kept by each Python worker between batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+MAX_WORDS = 600_000
+
+
+class Memo(dict):
+    """Word -> ``compute(word)``, worked out when a word is first looked up.
+
+    Texts repeat most of their words, so a tokenizer or model runs once per distinct word instead
+    of once per occurrence. The memory is emptied when it holds ``limit`` words; that only costs
+    time, never changes a result.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], limit: int = MAX_WORDS):
+        super().__init__()
+        self.compute = compute
+        self.limit = limit
+
+    def __missing__(self, word: str) -> Any:
+        if len(self) >= self.limit:
+            self.clear()
+        result = self[word] = self.compute(word)
+        return result
