@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm import byte_bpe
+from placelens.llm import byte_bpe, language, packing, word_tokens
+from placelens.llm.storage import stored
 from placelens.sources.tables import read_table
 
+SEQUENCE_TOKENS = 2048
+
 
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, and digests of the ids and of the bytes decoded from them, of every document.
@@ -22,3 +25,19 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by models learnt from four fifths of the labelled ones; accuracy
+    is to be measured on the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    model = language.learn(docs.where(~language.held_out(docs["doc_id"])))
+    judged = language.identify(docs.select("doc_id", "text"), model)
+    return judged.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens, as few as the packing finds."""
+    docs = read_table(spark, folder, "documents")
+    pieces = word_tokens.pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(stored(pieces), SEQUENCE_TOKENS)
