@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm import byte_bpe, language, packing, word_tokens
+from placelens.llm import byte_bpe, fingerprints, language, packing, url_rules, word_tokens
 from placelens.llm.storage import stored
 from placelens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+#: What to do with pages of a host and its subdomains below a path; the longest rule counts.
+SITE_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +49,34 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     pieces = word_tokens.pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(stored(pieces), SEQUENCE_TOKENS)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a version whose second half comes from the next one,
+    with the likeness of both to the document, which shows how the estimate follows an edit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = fingerprints.with_next(fingerprints.fingerprint(docs, "text", "mark"), "doc_id", ("text", "mark"))
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = pairs.select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        "mark",
+        "next_mark",
+        F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half)).alias("edited"),
+    )
+    return fingerprints.fingerprint(edited, "edited", "edited_mark").select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.digits(F.col("mark")).alias("fingerprint"),
+        fingerprints.digits(F.col("edited_mark")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
+        fingerprints.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages a crawl may keep, by site rules and by words that block a host."""
+    pages = read_table(spark, folder, "pages")
+    return url_rules.judge(pages, url_rules.rules(spark, list(SITE_RULES)))
