@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts, exact at any word length.
 
 A text is cut into pre-tokens by the vocabulary's split pattern; inside each one, the adjacent pair
-of lowest rank is merged until none is left, ties to the left. ``Merger`` does this with a linked
-list of parts and a queue of positions by rank, so a pre-token of a million bytes costs about
-n log n steps instead of n squared.
+of lowest rank is merged until none is left, ties to the left. ``RankQueue`` does this for all new
+pre-tokens of a batch at once: their parts form one linked list, and positions wait in a bucket for
+the rank of their pair. A pre-token of a million bytes costs no more per byte than a short one.
 """
 
 from __future__ import annotations
@@ -11,10 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,120 +20,199 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from placelens.llm.memo import Memo
-
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 #: Rank bits in one word of the queue's lower bitmap.
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
+#: Cuts that a worker remembers, and pre-tokens that it merges at once.
+MAX_CUTS, MERGED_AT_ONCE = 800_000, 200_000
 #: A single space between two other characters always starts a new pre-token, so texts can be cut
 #: there before the pattern runs.
 SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
 
-class Merger:
-    """Merges pre-tokens by rank, lowest first and leftmost among equals.
-
-    Positions wait in one bucket per rank. Two levels of bitmaps, one bit per rank below and one per
-    word of the lower level above, tell the lowest rank that holds positions: find-first-set twice.
-    A position whose pair has changed since it was queued is stale and skipped when it comes up.
-    Every run leaves the queue empty, so all pre-tokens share one.
-    """
+class Vocabulary:
+    """Tokens, and which two of them join into which third."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        top = max(ranks.values(), default=0) + 1
-        self.buckets: list[list[int]] = [[] for _ in range(top)]
-        self.words = [0] * ((top >> WORD_BITS) + 1)
-
-    def merge(self, token: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        ranks, buckets, words, summary = self.ranks, self.buckets, self.words, 0
-        if token in ranks:
-            return [ranks[token]]
-        n = len(token)
-        end = list(range(1, n + 1))  # where the part that starts here ends, and so the next begins
-        before = list(range(-1, n))  # where the part before starts
-        pair = [-1] * n  # rank of the pair that starts here
-        fresh = range(n - 1)
-        while True:
-            for i in fresh:
-                middle = end[i]
-                rank = ranks.get(token[i : end[middle]], -1) if middle < n else -1
-                if rank == pair[i]:
-                    continue
-                pair[i] = rank
-                if rank >= 0:
-                    bucket = buckets[rank]
-                    if bucket:
-                        heappush(bucket, i)
-                    else:
-                        bucket.append(i)
-                        word = rank >> WORD_BITS
-                        words[word] |= 1 << (rank & WORD_MASK)
-                        summary |= 1 << word
-            fresh = ()
-            if not summary:
-                break
-            word = (summary & -summary).bit_length() - 1
-            bits = words[word]
-            low = bits & -bits
-            rank = word << WORD_BITS | low.bit_length() - 1
-            bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
-                words[word] = bits ^ low
-                if bits == low:
-                    summary ^= 1 << word
-            if pair[i] != rank:
-                continue
-            gone = end[i]
-            pair[gone] = pair[i] = -1
-            end[i] = end[gone]
-            before[end[i]] = i
-            fresh = (i, before[i]) if before[i] >= 0 else (i,)
-        out, i = [], 0
-        while i < n:
-            out.append(ranks[token[i : end[i]]])
-            i = end[i]
-        return out
+        self.size = max(ranks.values()) + 1
+        pairs: dict[int, int] = {}
+        #: Tokens that can be part of one of lower rank.
+        self.sinks = np.zeros(self.size, bool)
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                left, right = ranks.get(token[:at]), ranks.get(token[at:])
+                if left is not None and right is not None:
+                    pairs[left * (self.size + 1) + right] = rank
+                for part in (left, right):
+                    if part is not None and part > rank:
+                        self.sinks[part] = True
+        self.keys = np.array(sorted(pairs))
+        self.joined = np.array([pairs[key] for key in self.keys.tolist()])
+        self.bytes = np.array([ranks[bytes([k])] for k in range(256)])
+        #: Stands between pre-tokens; joins with nothing.
+        self.gap = self.size
+
+    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that two others join into, -1 if there is none."""
+        wanted = left * (self.size + 1) + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.joined[at], -1)
+
+
+class RankQueue:
+    """Positions by the rank of the pair that starts there.
+
+    Two levels of bitmaps, one bit per rank below and one per word of the lower level above, tell the
+    lowest rank that holds positions: find-first-set twice.
+    """
+
+    def __init__(self, ranks: int):
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.words = [0] * ((ranks >> WORD_BITS) + 1)
+        self.summary = 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add positions; those of rank -1 have no pair."""
+        order = np.argsort(ranks)
+        order = order[np.searchsorted(ranks, 0, sorter=order) :]
+        if not len(order):
+            return
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(_changes(ranks)).tolist()
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start:end])
+            else:
+                self.buckets[rank] = [positions[start:end]]
+                self.words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+                self.summary |= 1 << (rank >> WORD_BITS)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and its positions in order."""
+        word = (self.summary & -self.summary).bit_length() - 1
+        bits = self.words[word]
+        low = bits & -bits
+        self.words[word] = bits ^ low
+        if bits == low:
+            self.summary ^= 1 << word
+        rank = word << WORD_BITS | low.bit_length() - 1
+        positions = np.sort(np.concatenate(self.buckets.pop(rank)))
+        return rank, positions[_changes(positions)]
+
+
+def _changes(flags: np.ndarray) -> np.ndarray:
+    """Where a sorted array's values differ from the ones before; true for the first."""
+    found = np.ones(len(flags), bool)
+    np.not_equal(flags[1:], flags[:-1], out=found[1:])
+    return found
+
+
+def merge(tokens: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """Token ids of each pre-token, as little-endian 32-bit integers."""
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
+    ids = vocabulary.bytes[np.frombuffer(b"\0".join([*tokens, b""]), np.uint8)]
+    ends = np.cumsum(sizes)
+    ids[ends - 1] = vocabulary.gap
+    of = np.repeat(np.arange(len(tokens)), sizes)
+    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    before[0] = len(ids) - 1  # a gap, as before every other pre-token
+    pair = np.append(vocabulary.pair(ids[:-1], ids[1:]), -1)
+    queue = RankQueue(vocabulary.size)
+    queue.push(pair, np.arange(len(ids)))
+    while queue.summary:
+        rank, at = queue.pop()
+        at = at[pair[at] == rank]  # other entries are stale
+        if len(at) > 1:
+            # In a run such as "aaaa", every other pair overlaps the one to its left.
+            begins = np.flatnonzero(np.append(True, after[at[:-1]] != at[1:]))
+            if len(begins) < len(at):
+                place = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
+                at = at[place % 2 == 0]
+        if vocabulary.sinks[rank] and len(at) > 1:
+            # A merge that makes a pair of lower rank ends this turn for its pre-token, as that pair
+            # goes first. The positions to its right wait.
+            left = ids[before[at]]
+            left[1:][after[after[at[:-1]]] == at[1:]] = rank
+            token = np.full(len(at), rank)
+            makes = np.stack([vocabulary.pair(left, token), vocabulary.pair(token, ids[after[after[at]]])])
+            lower = ((makes >= 0) & (makes < rank)).any(0)
+            passed = np.cumsum(lower) - lower
+            begins = np.flatnonzero(_changes(of[at]))
+            waits = passed > np.repeat(passed[begins], np.diff(np.append(begins, len(at))))
+            queue.push(np.full(waits.sum(), rank), at[waits])
+            at = at[~waits]
+        gone = after[at]
+        after[at] = after[gone]
+        before[after[at]] = at
+        ids[at], ids[gone], pair[gone] = rank, -1, -1
+        fresh = np.concatenate([at, before[at]])
+        ranks = vocabulary.pair(ids[fresh], ids[after[fresh] % len(ids)])
+        pair[fresh] = ranks
+        queue.push(ranks, fresh)
+    left = np.flatnonzero((ids >= 0) & (ids < vocabulary.gap))
+    found = ids[left].astype("<i4").tobytes()
+    cuts = (np.searchsorted(left, ends) * 4).tolist()
+    return [found[start:end] for start, end in zip([0, *cuts], cuts)]
 
 
 class ByteBpe:
-    """Encoder and decoder of one rank file."""
+    """Encoder and decoder of one rank file. Remembers the ids of words it has met."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.vocabulary = Vocabulary(ranks)
+        self.tokens = {rank: token for token, rank in ranks.items()}
         # White space as Unicode defines it, whatever the pattern library's own \s holds.
         self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.merger = Merger(self.ranks)
-        self.pre_tokens = Memo(lambda token: array("i", self.merger.merge(token.encode())).tobytes())
-        self.cuts = Memo(self._encode_inner_cut)
-
-    def _encode_cut(self, cut: str) -> bytes:
-        return b"".join([self.pre_tokens[token] for token in self.pattern.findall(cut)])
-
-    def _encode_inner_cut(self, cut: str) -> bytes | None:
-        """Ids of a cut and the space before it; None if white space at its ends makes it unsafe."""
-        return None if not cut or cut[0].isspace() or cut[-1].isspace() else self._encode_cut(" " + cut)
-
-    def encode(self, text: str | None) -> bytes:
-        """Token ids as little-endian 32-bit integers; none for NULL or empty text."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        encoded = [self.cuts[cut] for cut in rest]
-        if None in encoded or first[-1:].isspace():
-            first, *rest = SAFE_SPACE.split(text)
-            encoded = [self._encode_cut(" " + cut) for cut in rest]
-        return self._encode_cut(first) + b"".join(encoded)
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        self.cuts: dict[str, bytes | None] = {}
+
+    def _encode_cuts(self, cuts: list[str]) -> list[bytes]:
+        split = [self.pattern.findall(cut) for cut in cuts]
+        ids: dict[str, bytes] = {}
+        merged = []
+        for token in {token for tokens in split for token in tokens}:
+            rank = self.vocabulary.ranks.get(token.encode())
+            if rank is None:
+                merged.append(token)
+            else:
+                ids[token] = rank.to_bytes(4, "little")
+        for at in range(0, len(merged), MERGED_AT_ONCE):
+            some = merged[at : at + MERGED_AT_ONCE]
+            found = merge([token.encode() for token in some], self.vocabulary)
+            ids.update(zip(some, found))
+        return [b"".join([ids[token] for token in tokens]) for tokens in split]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit integers; none for NULL or empty text."""
+        if len(self.cuts) > MAX_CUTS:
+            self.cuts = {}
+        cuts = self.cuts
+        new: set[str] = set()
+        for text in texts:
+            if text:
+                new.update([cut for cut in text.split(" ")[1:] if cut not in cuts])
+        # White space at the ends of a cut makes it unsafe: its texts are cut with more care.
+        safe = [cut for cut in new if cut and not cut[0].isspace() and not cut[-1].isspace()]
+        cuts.update(dict.fromkeys(new))
+        cuts.update(zip(safe, self._encode_cuts([" " + cut for cut in safe])))
+        firsts = self._encode_cuts([(text or "").split(" ", 1)[0] for text in texts])
+        encoded = []
+        for text, first in zip(texts, firsts):
+            start, *rest = (text or "").split(" ")
+            parts = [cuts[cut] for cut in rest]
+            if None in parts or start[-1:].isspace():
+                start, *rest = SAFE_SPACE.split(text)
+                first, *parts = self._encode_cuts([start, *[" " + cut for cut in rest]])
+            encoded.append(first + b"".join(parts))
+        return encoded
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -160,7 +237,7 @@ def encode(docs: DataFrame, path: str | None = None, text: str = "text", ids: st
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
         for batch in rows:
-            encoded = [bpe.encode(value.as_py()) for value in batch.column(at)]
+            encoded = bpe.encode(batch.column(at).to_pylist())
             ends = np.cumsum([0, *map(len, encoded)]) // 4
             values = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
             yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values))
@@ -179,7 +256,7 @@ def decode(docs: DataFrame, path: str | None = None, ids: str = "ids", decoded:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
         for batch in rows:
-            values = [None if x.as_py() is None else bpe.decode(x.as_py()) for x in batch.column(at)]
+            values = [None if x.values is None else bpe.decode(x.values.to_numpy()) for x in batch.column(at)]
             yield _with_column(batch, decoded, pa.array(values, pa.binary()))
 
     return docs.mapInArrow(batches, T.StructType([*docs.schema.fields, T.StructField(decoded, T.BinaryType())]))

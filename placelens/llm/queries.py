@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm import byte_bpe, fingerprints, language, packing, url_rules, word_tokens
+from placelens.llm import byte_bpe, fingerprints, language, ngram_join, packing, url_rules, word_tokens
 from placelens.llm.storage import stored
 from placelens.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages a crawl may keep, by site rules and by words that block a host."""
     pages = read_table(spark, folder, "pages")
     return url_rules.judge(pages, url_rules.rules(spark, list(SITE_RULES)))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates and how many documents are like it."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
