@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm import byte_bpe, fingerprints, language, ngram_join, packing, url_rules, word_tokens
+from placelens.llm import byte_bpe, fingerprints, language, ngram_join, packing, passages, url_rules, word_tokens
 from placelens.llm.storage import stored
 from placelens.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates and how many documents are like it."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and what was cut."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return passages.deduplicate(docs)
