@@ -2,37 +2,86 @@
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
-from placelens.llm.memo import Memo
-
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Bytes of one token id.
 ID_BYTES = 4
+#: Words that a worker remembers; forgetting them only costs time.
+MAX_WORDS = 800_000
+#: Parts of words that are encoded in one run.
+PARTS_IN_RUN = 1000
 
 
 class WordTokenizer:
-    """Encodes each distinct word once; a text's ids are those of its words in order."""
+    """Encodes each distinct word once; a text's ids are those of its words in order.
+
+    Words that a batch brings for the first time are cut by the tokenizer's own pattern, and what that
+    gives is encoded in a few long runs. Every part's last token carries the end-of-word mark, which
+    tells the parts apart again.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self.words = Memo(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers; none for NULL or empty text."""
-        if not text:
-            return b""
-        plain = text.replace("\n", " ").replace("\r", " ").replace("\t", " ")
-        return b"".join([self.words[word] for word in plain.split(" ")])
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        suffix = settings["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[rank for token, rank in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.words: dict[str, bytes] = {}
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that the pattern leaves whole."""
+        runs = [" ".join(parts[at : at + PARTS_IN_RUN]) for at in range(0, len(parts), PARTS_IN_RUN)]
+        ids = np.concatenate(
+            [np.array(run.ids, "<u4") for run in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+            or [np.zeros(0, "<u4")]
+        )
+        ends = ((np.flatnonzero(self.closes[ids]) + 1) * ID_BYTES).tolist()
+        if len(ends) != len(parts):
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+        found = ids.tobytes()
+        return [found[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _learn(self, new: list[str]) -> None:
+        # Rare kinds of white space inside a word are left to the tokenizer.
+        plain = [word for word in new if word.split() == [word]]
+        lowered = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if plain else []
+        if len(lowered) != len(plain):
+            plain, lowered = [], []
+        cut = [self.pattern.findall(word) for word in lowered]
+        parts = list({part for parts in cut for part in parts})
+        ids = dict(zip(parts, self._encode_parts(parts)))
+        self.words.update(zip(plain, [b"".join([ids[part] for part in parts]) for parts in cut]))
+        for word in new:
+            if word not in self.words:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self.words[word] = np.array(found, "<u4").tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; none for NULL or empty text."""
+        if len(self.words) > MAX_WORDS:
+            self.words = {}
+        words = self.words
+        texts = [(text or "").replace("\n", " ").replace("\r", " ").replace("\t", " ") for text in texts]
+        new: set[str] = set()
+        for text in texts:
+            new.update([word for word in text.split(" ") if word not in words])
+        self._learn(list(new))
+        return [b"".join([words[word] for word in text.split(" ")]) for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -55,18 +104,18 @@ def pieces(docs: DataFrame, longest: int, closing: int | None = 0, path: str | N
     little-endian unsigned 32-bit).
     """
     path = path or default_path()
-    end = b"" if closing is None else array("I", [closing]).tobytes()
+    end = b"" if closing is None else closing.to_bytes(ID_BYTES, "little")
     step = longest * ID_BYTES
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(path)
         for batch in rows:
             cut = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = tokenizer.encode(text.as_py()) + end
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+                ids = encoded + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    cut.append((doc_id.as_py(), piece, at // ID_BYTES, len(part) // ID_BYTES, part))
+                    cut.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, part))
             columns = zip(*cut) if cut else [()] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
