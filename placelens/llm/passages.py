@@ -28,8 +28,8 @@ THRESHOLD = 0.8
 #: Words of a paragraph, and 5-grams of which one starts a paragraph.
 PARAGRAPH, GAP = 30, 20
 #: Probability that two paragraphs right at the threshold are compared.
-RECALL = 0.99
-MOST_HASHES = 24
+RECALL = 0.98
+MOST_HASHES = 8
 
 _WORD = re.compile(r"\S+")
 
@@ -65,22 +65,22 @@ def _starts(docs: DataFrame) -> DataFrame:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of documents with an array ``starts``: doc_id, start, text, and hashes of up to ``GAP``
-    words on either side, nearest first."""
-    schema = "doc_id long, start int, text string, before array<long>, after array<long>"
+    """Paragraphs of documents with an array ``starts``: doc_id, start, text, and 16-bit hashes of up
+    to ``GAP`` words on either side, nearest first."""
+    schema = "doc_id long, start int, text string, before array<smallint>, after array<smallint>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, text, starts in zip(*[column.to_pylist() for column in batch.columns]):
                 words = text.split()
-                hashes = word_hashes(text).view(np.int64)
+                hashes = word_hashes(text).astype(np.uint16).view(np.int16)
                 for at in starts:
                     end = at + PARAGRAPH
                     near = hashes[max(0, at - GAP) : at][::-1].tolist(), hashes[end : end + GAP].tolist()
                     rows.append((key, at, " ".join(words[at:end]), *near))
             columns = zip(*rows) if rows else [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int16()), pa.list_(pa.int16()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(columns, kinds)], ["doc_id", "start", "text", "before", "after"]
             )

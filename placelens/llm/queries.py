@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelens.llm import byte_bpe, fingerprints, language, ngram_join, packing, passages, url_rules, word_tokens
+from placelens.llm import (
+    byte_bpe,
+    fingerprints,
+    language,
+    nearest,
+    ngram_join,
+    packing,
+    passages,
+    token_matrix,
+    url_rules,
+    word_tokens,
+)
 from placelens.llm.storage import stored
 from placelens.sources.tables import read_table
 
@@ -91,3 +102,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and what was cut."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return passages.deduplicate(docs)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors found for every hundredth vector."""
+    return nearest.nearest(read_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as packed matrices of token ids, ready for a trainer's loader."""
+    return token_matrix.matrices(read_table(spark, folder, "documents"))

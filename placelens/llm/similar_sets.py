@@ -3,7 +3,7 @@
 Equal sets are handled as one. Sets that agree in a band share a bucket. Large buckets are cut into
 blocks and each pair of blocks is a piece of work of bounded size, so one very common text neither
 fills a task nor makes a row for each pair: a piece returns, for each of its sets, the number of its
-links and the lowest member of its group.
+links and the lowest member of its group. Small buckets share tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from placelens.llm.storage import stored
 
 #: Sets, and n-grams of all of them, in a block.
 BLOCK_SETS, BLOCK_NGRAMS = 512, 500_000
+#: Sets of a bucket up to which many buckets are compared together; n-grams of all those in a task.
+SMALL, TASK_NGRAMS = 16, 2_000_000
 #: Columns of the membership matrix that are multiplied at once.
 COLUMNS = 4096
 
@@ -64,31 +66,82 @@ def _groups(linked: np.ndarray) -> np.ndarray:
         labels = lowest
 
 
+def _small_pairs(piece_of: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Members of the same piece that share n-grams: first, second and how many. For many pieces of few
+    sets at once."""
+    of = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+    keys = np.concatenate(sets) + (piece_of[of].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    order = np.argsort(keys, kind="stable")
+    keys, of = keys[order], of[order]
+    codes = []
+    for apart in range(1, SMALL):
+        same = np.flatnonzero(keys[apart:] == keys[:-apart])
+        if not len(same):
+            break
+        codes.append(of[same] * len(sets) + of[same + apart])
+    found, shared = np.unique(np.concatenate(codes), return_counts=True) if codes else (np.zeros(0, int), np.zeros(0, int))
+    return found // len(sets), found % len(sets), shared
+
+
 def _compare(n: int, threshold: float):
-    """Links among one piece of work's sets: id, links, root."""
+    """Links among the sets of a task's pieces of work: id, links, root."""
 
-    def compare(piece: pa.Table) -> pa.Table:
-        # In order of ids, so that the first member of a group is its lowest.
-        piece = piece.sort_by("id")
-        ids, copies = piece["id"].to_numpy(), piece["copies"].to_numpy()
-        sets = [ngram_set(text, n) for text in piece["text"].to_pylist()]
+    def similar_enough(shared, a, b):
+        return shared >= threshold * (a + b - shared) - 1e-4
+
+    def large(ids, copies, sets, block, crossed, bucket, buckets):
         sizes = np.array([len(each) for each in sets], np.float32)
         shared = overlaps(sets)
-        linked = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared) - 1e-4
+        linked = similar_enough(shared, sizes[:, None], sizes[None, :])
         np.fill_diagonal(linked, False)
-        if piece["i"][0] != piece["j"][0]:
-            block = piece["block"].to_numpy()
+        if crossed:
             linked &= block[:, None] != block[None, :]
-        if linked.any():
-            # A pair that meets in several buckets counts in the first.
-            bucket = piece["bucket"][0].as_py()
-            earlier = [np.array([key for key in keys if key < bucket], np.int64) for keys in piece["buckets"].to_pylist()]
-            linked_here = linked & (overlaps(earlier) == 0)
-        else:
-            linked_here = linked
-        some = linked_here.any(1)
-        links = np.where(linked_here, copies[None, :], 0).sum(1)
-        return pa.table({"id": ids[some], "links": links[some], "root": ids[_groups(linked_here)[some]]})
+        # A pair that meets in several buckets counts in the first.
+        linked &= overlaps([np.array([key for key in keys if key < bucket], np.int64) for keys in buckets]) == 0
+        some = linked.any(1)
+        return ids[some], np.where(linked, copies[None, :], 0).sum(1)[some], ids[_groups(linked)[some]]
+
+    def small(ids, copies, sets, piece_of, bucket, buckets):
+        sizes = np.array([len(each) for each in sets])
+        first, second, shared = _small_pairs(piece_of, sets)
+        close = similar_enough(shared, sizes[first], sizes[second])
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for a, b in zip(first[close].tolist(), second[close].tolist()):
+            if min(set(buckets[a]) & set(buckets[b])) < bucket[a]:
+                continue
+            links[a] += copies[b]
+            links[b] += copies[a]
+            while root[a] != a:
+                a = root[a]
+            while root[b] != b:
+                b = root[b]
+            root[max(a, b)] = min(a, b)
+        while (root[root] != root).any():
+            root = root[root]
+        some = links > 0
+        return ids[some], links[some], ids[root[some]]
+
+    def compare(task: pa.Table) -> pa.Table:
+        # Within a piece in order of ids, so that the first member of a group is its lowest.
+        task = task.sort_by([(name, "ascending") for name in ("bucket", "i", "j", "id")])
+        ids, copies, bucket, i, j, block = (task[name].to_numpy() for name in ("id", "copies", "bucket", "i", "j", "block"))
+        buckets = task["buckets"].to_pylist()
+        sets = [ngram_set(text, n) for text in task["text"].to_pylist()]
+        changes = (bucket[1:] != bucket[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
+        piece_of = np.concatenate(([0], np.cumsum(changes)))
+        starts = np.flatnonzero(np.concatenate(([True], changes, [True])))
+        few = np.diff(starts)[piece_of] <= SMALL
+        few &= i == j
+        rows = np.flatnonzero(few)
+        found = []
+        if len(rows):
+            own = [buckets[k] for k in rows]
+            found.append(small(ids[rows], copies[rows], [sets[k] for k in rows], piece_of[rows], bucket[rows], own))
+        for start, end in zip(starts, starts[1:]):
+            if not few[start]:
+                at = slice(start, end)
+                found.append(large(ids[at], copies[at], sets[at], block[at], i[start] != j[start], bucket[start], buckets[at]))
+        return pa.table(dict(zip(("id", "links", "root"), map(np.concatenate, zip(*found)))))
 
     return compare
 
@@ -125,7 +178,7 @@ def similar(texts: DataFrame, n: int, threshold: float, bands: Bands) -> DataFra
     )
 
     entries = distinct.select("id", "copies", "size", F.explode("bands").alias("bucket"))
-    buckets = (
+    buckets = stored(
         entries.groupBy("bucket")
         .agg(
             F.count("*").alias("sets"),
@@ -136,18 +189,25 @@ def similar(texts: DataFrame, n: int, threshold: float, bands: Bands) -> DataFra
         .where("sets > 1")
         .groupBy("sets", "ngrams", "x", "y")  # of buckets with the same members, one is enough
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks"))
+        .select("bucket", "ngrams", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks"))
     )
-    met = entries.join(buckets, "bucket").withColumn(
+    met = entries.join(buckets.drop("ngrams"), "bucket").withColumn(
         "buckets", F.collect_list("bucket").over(Window.partitionBy("id"))  # no more than there are bands
     )
+    kept = buckets.agg(F.sum("ngrams")).first()[0] or 0
+    tasks = F.lit(1 + kept // TASK_NGRAMS)
     work = (
         met.join(texts, "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("id", "copies", "text", "bucket", "buckets", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+        .withColumn(
+            "task",
+            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), tasks)).otherwise(F.xxhash64("bucket", "i", "j")),
+        )
+        .select("task", "id", "copies", "text", "bucket", "buckets", "block", "i", "j")
     )
-    found = stored(work.groupBy("bucket", "i", "j").applyInArrow(_compare(n, threshold), "id long, links long, root long"))
+    found = stored(work.groupBy("task").applyInArrow(_compare(n, threshold), "id long, links long, root long"))
 
     groups = components(found.select("id", "root"))
     links = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
