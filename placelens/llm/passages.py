@@ -6,7 +6,7 @@ by content: among every ``GAP`` word 5-grams in a row, the one of the lowest has
 
 Most paragraphs occur once. Only those whose first 5-gram starts another paragraph too go on to MinHash
 banding and an exact comparison. Of each group of similar paragraphs the first occurrence stays; the
-others are cut out, together with the words around them that both have.
+others are cut out, together with the words around them that both have, if that makes a whole passage.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ NGRAM = 5
 THRESHOLD = 0.8
 #: Words of a paragraph, and 5-grams of which one starts a paragraph.
 PARAGRAPH, GAP = 30, 20
+#: Words from one start to the next, more than.
+APART = 3
 #: Probability that two paragraphs right at the threshold are compared.
 RECALL = 0.98
 MOST_HASHES = 8
@@ -42,8 +44,15 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest = np.lib.stride_tricks.sliding_window_view(runs, GAP).argmin(1)
     at = np.unique(lowest + np.arange(len(lowest)))
     at = at[at + PARAGRAPH <= len(words)]
-    # In one word repeated, each 5-gram is the lowest in turn: the first is enough.
-    at = at[(at == 0) | (runs[at] != runs[at - 1])]
+    # In one word repeated, each 5-gram is the lowest in turn: every ``GAP``-th is enough.
+    begins = np.maximum.accumulate(np.where(np.append(True, runs[1:] != runs[:-1]), np.arange(len(runs)), 0))
+    at = at[(at - begins[at]) % GAP == 0]
+    # Paragraphs that start within a few words of each other would be similar: the lower hash stays, of
+    # equal ones the first.
+    for apart in range(1, APART + 1):
+        lower = np.isin(at + apart, at) & (runs[np.minimum(at + apart, len(runs) - 1)] < runs[at])
+        lower |= np.isin(at - apart, at) & (runs[np.maximum(at - apart, 0)] <= runs[at])
+        at = at[~lower]
     return at, runs[at]
 
 
@@ -124,6 +133,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             (F.col("start") + PARAGRAPH + _agree(F.col("after"), F.col("kept.after"))).alias("end"),
             F.col("kept.doc_id").alias("kept_doc_id"),
         )
+        .where(F.col("end") - F.col("start") >= PARAGRAPH + GAP)
     )
 
 
