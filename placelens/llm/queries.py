@@ -14,10 +14,12 @@ from placelens.llm import (
     packing,
     passages,
     token_matrix,
+    token_rollup,
     url_rules,
     word_tokens,
 )
 from placelens.llm.storage import stored
+from placelens.session import job_path
 from placelens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -112,3 +114,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as packed matrices of token ids, ready for a trainer's loader."""
     return token_matrix.matrices(read_table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source and language. The first run counts all documents; later ones only
+    what changed since, and nothing if the table is the same."""
+    docs = read_table(spark, folder, "documents")
+    rollup = token_rollup.TokenRollup(spark, job_path(spark, folder, "rollups", "tokens"), "word_bpe_49k")
+    state = docs.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_id", "source", "lang", "text"))).first()
+    rollup.commit(f"{state[0]}-{state[1]}", rollup.changes_to(docs))
+    return rollup.totals()
