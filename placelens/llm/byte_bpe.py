@@ -20,14 +20,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from placelens.llm.word_memory import WordMemory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 #: Rank bits in one word of the queue's lower bitmap.
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
-#: Cuts that a worker remembers, and pre-tokens that it merges at once.
-MAX_CUTS, MERGED_AT_ONCE = 800_000, 200_000
+#: Instead of ids (which come in fours of bytes): this cut can't be encoded on its own.
+UNSAFE = b"?"
 #: A single space between two other characters always starts a new pre-token, so texts can be cut
 #: there before the pattern runs.
 SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
@@ -113,6 +115,8 @@ def _changes(flags: np.ndarray) -> np.ndarray:
 
 def merge(tokens: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     """Token ids of each pre-token, as little-endian 32-bit integers."""
+    if not tokens:
+        return []
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
     ids = vocabulary.bytes[np.frombuffer(b"\0".join([*tokens, b""]), np.uint8)]
     ends = np.cumsum(sizes)
@@ -159,17 +163,20 @@ def merge(tokens: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     return [found[start:end] for start, end in zip([0, *cuts], cuts)]
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens of a rank file, a line each: the token in base 64, a space and its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class ByteBpe:
-    """Encoder and decoder of one rank file. Remembers the ids of words it has met."""
+    """Encoder of one rank file."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.vocabulary = Vocabulary(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.vocabulary = Vocabulary(read_ranks(path))
         # White space as Unicode defines it, whatever the pattern library's own \s holds.
         self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.cuts: dict[str, bytes | None] = {}
+        self.memory = WordMemory(self._learn)
 
     def _encode_cuts(self, cuts: list[str]) -> list[bytes]:
         split = [self.pattern.findall(cut) for cut in cuts]
@@ -181,44 +188,50 @@ class ByteBpe:
                 merged.append(token)
             else:
                 ids[token] = rank.to_bytes(4, "little")
-        for at in range(0, len(merged), MERGED_AT_ONCE):
-            some = merged[at : at + MERGED_AT_ONCE]
-            found = merge([token.encode() for token in some], self.vocabulary)
-            ids.update(zip(some, found))
+        ids.update(zip(merged, merge([token.encode() for token in merged], self.vocabulary)))
         return [b"".join([ids[token] for token in tokens]) for tokens in split]
 
+    def _learn(self, cuts: list[str]) -> list[bytes]:
+        """Ids of cuts and the space before them; ``UNSAFE`` where white space at an end of the cut means
+        that the pattern must see what stands around it."""
+        safe = [cut for cut in cuts if cut and not cut[0].isspace() and not cut[-1].isspace()]
+        known = dict(zip(safe, self._encode_cuts([" " + cut for cut in safe])))
+        return [known.get(cut, UNSAFE) for cut in cuts]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers; none for NULL or empty text."""
-        if len(self.cuts) > MAX_CUTS:
-            self.cuts = {}
-        cuts = self.cuts
-        new: set[str] = set()
-        for text in texts:
-            if text:
-                new.update([cut for cut in text.split(" ")[1:] if cut not in cuts])
-        # White space at the ends of a cut makes it unsafe: its texts are cut with more care.
-        safe = [cut for cut in new if cut and not cut[0].isspace() and not cut[-1].isspace()]
-        cuts.update(dict.fromkeys(new))
-        cuts.update(zip(safe, self._encode_cuts([" " + cut for cut in safe])))
-        firsts = self._encode_cuts([(text or "").split(" ", 1)[0] for text in texts])
+        # The first cut has no space before it.
+        starts = [(text or "").split(" ", 1) for text in texts]
+        firsts = self._encode_cuts([start[0] for start in starts])
+        rests = self.memory.look_up([start[1] if len(start) > 1 else "" for start in starts])
         encoded = []
-        for text, first in zip(texts, firsts):
-            start, *rest = (text or "").split(" ")
-            parts = [cuts[cut] for cut in rest]
-            if None in parts or start[-1:].isspace():
-                start, *rest = SAFE_SPACE.split(text)
-                first, *parts = self._encode_cuts([start, *[" " + cut for cut in rest]])
-            encoded.append(first + b"".join(parts))
+        for text, start, first, ids in zip(texts, starts, firsts, rests):
+            if len(start) == 1:
+                encoded.append(first)
+            elif UNSAFE in ids or start[0][-1:].isspace() or not start[0]:
+                cuts = SAFE_SPACE.split(text)
+                encoded.append(b"".join(self._encode_cuts([cuts[0], *[" " + cut for cut in cuts[1:]]])))
+            else:
+                encoded.append(first + b"".join(ids))
         return encoded
 
+
+class ByteDecoder:
+    """Bytes of token ids."""
+
+    def __init__(self, path: str):
+        ranks = read_ranks(path)
+        self.tokens = np.full(max(ranks.values()) + 1, None, object)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return b"".join(self.tokens[ids].tolist())
 
 
-@lru_cache(maxsize=2)
-def load(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-    """One encoder per file and Python process."""
-    return ByteBpe(path, pattern)
+#: One encoder and decoder per file and Python process.
+load_encoder = lru_cache(maxsize=2)(ByteBpe)
+load_decoder = lru_cache(maxsize=2)(ByteDecoder)
 
 
 def _with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
@@ -235,7 +248,7 @@ def encode(docs: DataFrame, path: str | None = None, text: str = "text", ids: st
     at = docs.columns.index(text)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(path)
+        bpe = load_encoder(path)
         for batch in rows:
             encoded = bpe.encode(batch.column(at).to_pylist())
             ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -254,9 +267,9 @@ def decode(docs: DataFrame, path: str | None = None, ids: str = "ids", decoded:
     at = docs.columns.index(ids)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(path)
+        decoder = load_decoder(path)
         for batch in rows:
-            values = [None if x.values is None else bpe.decode(x.values.to_numpy()) for x in batch.column(at)]
+            values = [None if x.values is None else decoder.decode(x.values.to_numpy()) for x in batch.column(at)]
             yield _with_column(batch, decoded, pa.array(values, pa.binary()))
 
     return docs.mapInArrow(batches, T.StructType([*docs.schema.fields, T.StructField(decoded, T.BinaryType())]))

@@ -1,0 +1,39 @@
+"""Results of distinct words, which a Python worker remembers between batches of texts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+#: Words that are remembered; forgetting them only costs time, never changes a result.
+MAX_WORDS = 600_000
+#: Texts whose new words are learnt together.
+TEXTS_TOGETHER = 5_000
+
+
+class WordMemory:
+    """Texts repeat most of their words, so that a tokenizer needs to see each distinct word only once.
+
+    ``learn`` gives the ids (bytes) of a list of new words.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], list[bytes]]):
+        self.learn = learn
+        self.known: dict[str, bytes] = {}
+
+    def look_up(self, texts: list[str]) -> Iterator[list[bytes]]:
+        """For each text, the ids of what single spaces separate."""
+        for at in range(0, len(texts), TEXTS_TOGETHER):
+            if len(self.known) > MAX_WORDS:
+                self.known = {}
+            found, missing = [], []
+            for text in texts[at : at + TEXTS_TOGETHER]:
+                words = text.split(" ")
+                ids = list(map(self.known.get, words))
+                found.append(ids)
+                missing.append([(k, words[k]) for k, each in enumerate(ids) if each is None])
+            new = list({word for gaps in missing for _, word in gaps})
+            self.known.update(zip(new, self.learn(new)))
+            for ids, gaps in zip(found, missing):
+                for k, word in gaps:
+                    ids[k] = self.known[word]
+                yield ids

@@ -12,11 +12,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from placelens.llm.word_memory import WordMemory
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Bytes of one token id.
 ID_BYTES = 4
-#: Words that a worker remembers; forgetting them only costs time.
-MAX_WORDS = 800_000
 #: Parts of words that are encoded in one run.
 PARTS_IN_RUN = 1000
 
@@ -41,7 +41,7 @@ class WordTokenizer:
         suffix = settings["model"]["end_of_word_suffix"]
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[rank for token, rank in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.words: dict[str, bytes] = {}
+        self.memory = WordMemory(self._learn)
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of parts that the pattern leaves whole."""
@@ -56,7 +56,7 @@ class WordTokenizer:
         found = ids.tobytes()
         return [found[start:end] for start, end in zip([0, *ends], ends)]
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> list[bytes]:
         # Rare kinds of white space inside a word are left to the tokenizer.
         plain = [word for word in new if word.split() == [word]]
         lowered = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if plain else []
@@ -65,23 +65,16 @@ class WordTokenizer:
         cut = [self.pattern.findall(word) for word in lowered]
         parts = list({part for parts in cut for part in parts})
         ids = dict(zip(parts, self._encode_parts(parts)))
-        self.words.update(zip(plain, [b"".join([ids[part] for part in parts]) for parts in cut]))
-        for word in new:
-            if word not in self.words:
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.words[word] = np.array(found, "<u4").tobytes()
+        known = dict(zip(plain, [b"".join([ids[part] for part in parts]) for parts in cut]))
+        return [known[word] if word in known else self._encode_alone(word) for word in new]
+
+    def _encode_alone(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for NULL or empty text."""
-        if len(self.words) > MAX_WORDS:
-            self.words = {}
-        words = self.words
-        texts = [(text or "").replace("\n", " ").replace("\r", " ").replace("\t", " ") for text in texts]
-        new: set[str] = set()
-        for text in texts:
-            new.update([word for word in text.split(" ") if word not in words])
-        self._learn(list(new))
-        return [b"".join([words[word] for word in text.split(" ")]) for text in texts]
+        plain = [(text or "").replace("\n", " ").replace("\r", " ").replace("\t", " ") for text in texts]
+        return [b"".join(ids) for ids in self.memory.look_up(plain)]
 
 
 @lru_cache(maxsize=2)
