@@ -229,9 +229,16 @@ class ByteDecoder:
         return b"".join(self.tokens[ids].tolist())
 
 
-#: One encoder and decoder per file and Python process.
-load_encoder = lru_cache(maxsize=2)(ByteBpe)
-load_decoder = lru_cache(maxsize=2)(ByteDecoder)
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> ByteBpe:
+    """One encoder per file and Python process."""
+    return ByteBpe(path)
+
+
+@lru_cache(maxsize=2)
+def load_decoder(path: str) -> ByteDecoder:
+    """One decoder per file and Python process."""
+    return ByteDecoder(path)
 
 
 def _with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
