@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Two capital letters after ", " and before " <5 digits>, United States".
 STATE_PATTERN = r", ([A-Z]{2}) [0-9]{5}, United States"
 # Everything between the first comma and the comma that precedes the first state match.
-LOCALITY_PATTERN = r"^[^,]*,(.*?), [A-Z]{2} [0-9]{5}, United States"
+LOCALITY_PATTERN = r"(?s)^[^,]*,(.*?), [A-Z]{2} [0-9]{5}, United States"
 
 
 def state_code(address: Column) -> Column:

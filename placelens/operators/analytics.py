@@ -60,14 +60,13 @@ def top_categories_by_count(current: DataFrame, k: int = 10) -> DataFrame:
 
 def top_categories_by_rating(current: DataFrame, k: int = 10) -> DataFrame:
     rated = current.where(F.col("avg_rating").isNotNull())
-    per_cat = place_categories(rated.select("gmap_id", "categories")).join(
-        rated.select("gmap_id", "avg_rating"), "gmap_id"
-    )
+    per_cat = rated.select(F.explode("categories").alias("category_name"), "avg_rating")
+    # Summed as whole numbers of a millionth, equal means are equal whatever the order of the rows.
+    total = F.sum(F.round(F.col("avg_rating") * 1_000_000).cast("long"))
     agg = per_cat.groupBy("category_name").agg(
-        F.avg("avg_rating").alias("mean_rating"), F.count(F.lit(1)).alias("places")
+        (total / F.count(F.lit(1)) / 1_000_000).alias("mean_rating"), F.count(F.lit(1)).alias("places")
     )
-    # Means of decimal ratings carry summation-order noise; rank on 9 decimals so equal means tie.
-    return ranked(agg, [F.round("mean_rating", 9).desc(), F.col("category_name").asc()], k).select(
+    return ranked(agg, [F.col("mean_rating").desc(), F.col("category_name").asc()], k).select(
         "rank", "category_name", "mean_rating", "places"
     )
 
@@ -130,7 +129,7 @@ def top_cities_by_reviews(businesses: DataFrame, business_reviews: DataFrame, k:
 
 def cities_by_rating(businesses: DataFrame, business_reviews: DataFrame, k: int = 10, ascending: bool = False) -> DataFrame:
     stats = city_review_stats(businesses, business_reviews)
-    m = F.round("mean_stars", 9).asc() if ascending else F.round("mean_stars", 9).desc()
+    m = F.col("mean_stars").asc() if ascending else F.col("mean_stars").desc()
     return ranked(stats, [m, F.col("city").asc()], k).select("rank", "city", "mean_stars", "reviews")
 
 

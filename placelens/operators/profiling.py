@@ -158,7 +158,8 @@ def iqr_outliers(df: DataFrame, cols: list[str], by: list[str] | None = None, k:
     ).withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {"lower_fence": F.col("q1") - k * F.col("iqr"), "upper_fence": F.col("q3") + k * F.col("iqr")}
     )
-    flagged = _null_safe_join(long, fences.select(*keys, "lower_fence", "upper_fence"), keys)
+    # One row per group and column: broadcast, so that the values aren't dealt out by a few hot keys.
+    flagged = _null_safe_join(long, F.broadcast(fences.select(*keys, "lower_fence", "upper_fence")), keys)
     counts = flagged.groupBy(*keys).agg(
         F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias("outliers")
     )
@@ -179,7 +180,7 @@ def iqr_outliers_approx(df: DataFrame, col: str, by: str, k: float = 1.5, accura
         {"lo": F.col("q1") - k * (F.col("q3") - F.col("q1")), "hi": F.col("q3") + k * (F.col("q3") - F.col("q1"))}
     )
     v = F.col(col).cast("double")
-    counts = df.join(fences.select(by, "lo", "hi"), by).groupBy(by).agg(
+    counts = df.join(F.broadcast(fences.select(by, "lo", "hi")), by).groupBy(by).agg(
         F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers")
     )
     return q.join(counts, by).select(by, F.lit(col).alias("column_name"), "q1", "q3", "outliers", "rows")
@@ -194,7 +195,7 @@ def box_stats(df: DataFrame, series: dict[str, Column], k: float = 1.5) -> DataF
     ).withColumns({"lo": F.col("q1") - k * (F.col("q3") - F.col("q1")), "hi": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
     v = F.col("value")
     inside = (v >= F.col("lo")) & (v <= F.col("hi"))
-    w = long.join(q.select("series", "lo", "hi"), "series").groupBy("series").agg(
+    w = long.join(F.broadcast(q.select("series", "lo", "hi")), "series").groupBy("series").agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
         F.count_if(~inside).alias("beyond"),

@@ -1,11 +1,8 @@
 """Exact quantiles with linear interpolation between order statistics, per group.
 
-Spark's ``percentile`` is exact, but its final merge holds every distinct value of a group in one
-task. That is fine for low-cardinality columns (ratings, counts) and is used when an estimate of
-the distinct (group, value) pairs is under ``max_inline_distinct``. Beyond that bound a
-distributed method is used: values are reduced to (value, count) pairs, cumulative counts come
-from range-partitioned prefix sums, and each group's few target ranks (two per probability) are
-matched to the value whose rank interval contains them through a join on the group key.
+Values are reduced to (value, count) pairs, cumulative counts come from range-partitioned prefix sums,
+and each group's few target ranks (two per probability) are matched to the value whose rank interval
+contains them. No task holds all values of a group, whatever their number.
 """
 
 from __future__ import annotations
@@ -15,20 +12,10 @@ from pyspark.sql import functions as F
 
 from placelens.operators.relational import prefix_sums
 
-MAX_INLINE_DISTINCT = 2_000_000
-
-
-def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], value: str = "value", max_inline_distinct: int = MAX_INLINE_DISTINCT) -> DataFrame:
+def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], value: str = "value") -> DataFrame:
     """``keys`` + ``q`` (array of quantiles in ``probs`` order) over the non-NULL ``value``s of each group."""
     vals = long.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
     freq = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    estimate = vals.agg(F.approx_count_distinct(F.struct(*keys, "_x")).alias("n")).first()["n"]
-    if estimate <= max_inline_distinct:
-        return freq.groupBy(*keys).agg(F.percentile("_x", probs, F.col("_c")).alias("q"))
-    return _distributed(freq, keys, probs)
-
-
-def _distributed(freq: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
     gkey = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     f = freq.withColumn("_g", gkey)
     cum = prefix_sums(f, ["_g", "_x"], "_c", "_cum")
@@ -36,7 +23,7 @@ def _distributed(freq: DataFrame, keys: list[str], probs: list[float]) -> DataFr
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    rows = cum.join(offsets, "_g").select(
+    rows = cum.join(F.broadcast(offsets), "_g").select(
         "_g", "_x", (F.col("_cum") - F.col("_c") - F.col("_off")).alias("_start"), (F.col("_cum") - F.col("_off")).alias("_end")
     )
     targets = offsets.select(

@@ -74,13 +74,15 @@ def split_halves(df: DataFrame, order_col: str) -> DataFrame:
     """Label the first floor(n/2) rows by ``order_col`` 'head' and the rest 'tail'.
 
     The position of each row is computed without a global window: keys are range-partitioned and
-    numbered with per-partition offsets (see ``assign_ids``), which is exact for unique keys.
+    numbered with per-partition offsets (see ``assign_ids``), which is exact for unique keys. All
+    columns stay, and ``half`` comes last.
     """
     from placelens.operators.relational import assign_ids
 
     half = (df.select(F.count(F.lit(1))).scalar() / 2).cast("long")
     pos = assign_ids(df, order_col, "_pos", dtype="long")
-    return pos.select(order_col, F.when(F.col("_pos") <= half, "head").otherwise("tail").alias("half"))
+    half_of = pos.select(order_col, F.when(F.col("_pos") <= half, "head").otherwise("tail").alias("half"))
+    return df.join(half_of, order_col)
 
 
 def filter_unfavourable(reviews: DataFrame, stars_col: str | None = "rating", label_col: str | None = None, max_stars: int = 3) -> DataFrame:
@@ -112,7 +114,7 @@ def late_landed(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count("time").alias("timed"),
         F.count_if(late).alias("late"),
-    ).withColumn("late_share", F.col("late") / F.col("timed"))
+    ).withColumn("late_share", F.try_divide("late", "timed"))
 
 
 TRANSLATED_PATTERN = r"\(Translated[^)]*\)[\s\S]*\(Original\)"

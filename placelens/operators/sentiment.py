@@ -1,20 +1,20 @@
 """Lexicon sentiment for review text.
 
 Each review's score is the sum of the lexicon scores of its tokens (maximal runs of Unicode letters
-and apostrophes, lower-cased). When the lexicon is small enough (checked by counting it), it
-becomes a literal map and scoring is a per-row expression with no shuffle; otherwise tokens are
-exploded and joined to the lexicon, then summed per review.
+and apostrophes, lower-cased). The lexicon is a fixed table, so it goes into the expression itself: an
+array of small maps, indexed by a hash of the word. Looking a token up takes the same time for any
+lexicon, and scoring a review needs no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelens.functions.text import tokens
 
-# A literal map is scanned per lookup, so only small lexicons are inlined; larger ones are joined.
-MAX_INLINE_WORDS = 2_000
+#: Words in each of the lexicon's maps, about.
+WORDS_PER_MAP = 4
 
 
 def _label(score):
@@ -23,29 +23,23 @@ def _label(score):
 
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``score`` and ``label``; NULL text gives NULL for both."""
-    n_words = lexicon.count()
-    text = F.col(text_col)
-    if n_words <= MAX_INLINE_WORDS:
-        rows = lexicon.select(F.lower("word").alias("w"), F.col("score").cast("double").alias("s")).collect()
-        words = [r.w for r in rows]
-        scores = [r.s for r in rows]
-        lex = F.map_from_arrays(F.lit(words).cast("array<string>"), F.lit(scores).cast("array<double>"))
-        per_token = F.transform(tokens(text), lambda t: F.coalesce(F.try_element_at(lex, t), F.lit(0.0)))
-        # Lexicon scores have few decimals; rounding removes float noise so cancelling words sum to 0.
-        score = F.when(text.isNotNull(), F.round(F.aggregate(per_token, F.lit(0.0), lambda a, b: a + b), 9))
-        return reviews.withColumn("score", score).withColumn("label", _label(F.col("score")))
-    # Large lexicon: a score depends only on the text, so tokens are keyed by a hash of the text
-    # and their position (a deterministic key that survives task retries). Only tokens found in
-    # the lexicon are shuffled; repeated texts share one score.
-    keyed = reviews.withColumn("_th", F.sha2(text, 256))
-    toks = keyed.where(text.isNotNull()).select("_th", F.posexplode(tokens(text)).alias("_pos", "w"))
-    lex_df = lexicon.select(F.lower("word").alias("w"), F.col("score").cast("double").alias("s"))
-    matched = toks.join(lex_df, "w").groupBy("_th", "_pos").agg(F.first("s").alias("s"))
-    sums = matched.groupBy("_th").agg(F.sum("s").alias("_s"))
-    out = keyed.join(sums, "_th", "left").withColumn(
-        "score", F.when(text.isNotNull(), F.round(F.coalesce("_s", F.lit(0.0)), 9))
+    rows = lexicon.select(F.lower("word").alias("w"), F.col("score").cast("double").alias("s"))
+    maps = 1 + rows.count() // WORDS_PER_MAP
+
+    def place(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(maps)).cast("int")
+
+    parts: list[dict[str, float]] = [{} for _ in range(maps)]
+    for row in rows.withColumn("at", place(F.col("w"))).collect():
+        parts[row["at"]][row["w"]] = row["s"]
+    lex = F.array(
+        *[F.map_from_arrays(F.lit(list(p)).cast("array<string>"), F.lit(list(p.values())).cast("array<double>")) for p in parts]
     )
-    return out.drop("_th", "_s").withColumn("label", _label(F.col("score")))
+    text = F.col(text_col)
+    per_token = F.transform(tokens(text), lambda t: F.coalesce(F.try_element_at(F.get(lex, place(t)), t), F.lit(0.0)))
+    # Lexicon scores have few decimals; rounding removes float noise so cancelling words sum to 0.
+    score = F.when(text.isNotNull(), F.round(F.aggregate(per_token, F.lit(0.0), lambda a, b: a + b), 9))
+    return reviews.withColumn("score", score).withColumn("label", _label(F.col("score")))
 
 
 def _labelled_only(labelled: DataFrame, text_col: str = "text") -> DataFrame:

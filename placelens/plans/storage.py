@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placelens.operators.reviews import split_halves
 from placelens.session import job_path, output_path
@@ -28,8 +27,7 @@ def publish_business_reviews_upsert(spark: SparkSession, folder: str) -> DataFra
     """Merge the business reviews into the keyed review table; reloading the same rows adds nothing."""
     rows = read_table(spark, folder, "business_reviews").select(*BUSINESS_REVIEW_COLUMNS)
     target = job_path(spark, folder, "warehouse", "business_reviews_merged")
-    staging = job_path(spark, folder, "staging", "business_reviews_merged")
-    return sinks.merge_by_key(rows, target, "review_id", staging)
+    return sinks.merge_by_key(rows, target, "review_id")
 
 
 def write_reviews_chunked(spark: SparkSession, folder: str, rows_per_file: int = 200_000) -> DataFrame:
@@ -57,10 +55,9 @@ def export_places_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_reviews_in_halves(spark: SparkSession, folder: str) -> DataFrame:
-    """Label business reviews head/tail by review id and write each half as its own dataset."""
-    labelled = split_halves(read_table(spark, folder, "business_reviews").select("review_id"), "review_id")
+    """Label business reviews head/tail by review id and write each half, with all columns, as its own dataset
+    (``half=head`` and ``half=tail``)."""
+    labelled = split_halves(read_table(spark, folder, "business_reviews"), "review_id")
     root = job_path(spark, folder, "tables", "split_reviews_in_halves")
-    labelled = labelled.checkpoint(eager=True)
-    for half in ("head", "tail"):
-        labelled.where(F.col("half") == half).write.mode("overwrite").parquet(f"{root}/{half}")
-    return spark.read.parquet(f"{root}/head").unionByName(spark.read.parquet(f"{root}/tail"))
+    labelled.write.mode("overwrite").partitionBy("half").parquet(root)
+    return spark.read.parquet(root).select("review_id", "half")

@@ -53,26 +53,37 @@ def publish_append(df: DataFrame, table: str, location: str | None = None, fmt:
     return spark.table(table)
 
 
-def merge_by_key(incoming: DataFrame, target_path: str, key: str, staging_path: str) -> DataFrame:
-    """Upsert ``incoming`` into the Parquet dataset at ``target_path`` by ``key``.
+def current_version(spark: SparkSession, target: str) -> int:
+    """The newest complete version of a merged table, 0 if there is none."""
+    from placelens.session import list_data_files, path_exists
+
+    if not path_exists(spark, target):
+        return 0
+    versions = {int(path.rsplit("/version=", 1)[1].split("/")[0]) for path in list_data_files(spark, target) if "/version=" in path}
+    return max((v for v in versions if path_exists(spark, f"{target}/version={v}/_SUCCESS")), default=0)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``merge_by_key`` keeps at ``target``."""
+    return spark.read.parquet(f"{target}/version={current_version(spark, target)}")
 
-    Incoming rows replace stored rows with the same key; new keys are inserted. Without a
-    transactional table format, the merge is written to ``staging_path`` first (an anti join keeps
-    the stored rows whose key is not incoming), then becomes the new target, so a failed run never
-    leaves a half-written target. Returns the merged dataset.
-    """
-    from placelens.session import path_exists
 
+def merge_by_key(incoming: DataFrame, target: str, key: str) -> DataFrame:
+    """Upsert ``incoming`` by ``key`` into the table kept at ``target`` and return the table.
+
+    Incoming rows replace stored rows with the same key; new keys are inserted. Each merge writes the
+    table once, as a new version in a folder of its own, which counts from the moment it is complete.
+    A merge that fails leaves the last version as it was, and the next one writes over its remains.
+    Older versions stay until they are cleared by hand.
+    """
     spark = incoming.sparkSession
-    if path_exists(spark, target_path):
-        stored = spark.read.parquet(target_path)
-        kept = stored.join(incoming.select(key), key, "left_anti")
-        merged = kept.unionByName(incoming.select(*stored.columns))
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+    version = current_version(spark, target)
+    merged = incoming
+    if version:
+        stored = read_merged(spark, target)
+        merged = stored.join(incoming.select(key), key, "left_anti").unionByName(incoming.select(*stored.columns))
+    merged.write.mode("overwrite").parquet(f"{target}/version={version + 1}")
+    return read_merged(spark, target)
 
 
 def write_chunked(df: DataFrame, dst: str, rows_per_file: int = 200_000) -> None:
@@ -86,11 +97,12 @@ def compact(df: DataFrame, dst: str, files: int = 1) -> None:
 
 
 def write_partitioned(df: DataFrame, dst: str, by: str = "state") -> None:
-    """One folder per value of ``by``; dynamic overwrite replaces only the partitions written."""
+    """Replace ``dst`` by one folder per value of ``by``; values that no longer occur go. Rows are
+    gathered by value, and a value with many rows takes several tasks and files."""
     (
-        df.repartition(by)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(by)
         .parquet(dst)
     )
@@ -98,7 +110,7 @@ def write_partitioned(df: DataFrame, dst: str, by: str = "state") -> None:
 
 def export_csv(df: DataFrame, dst: str, single_file: bool = True) -> None:
     """CSV with a header row and no index; nested columns must be rendered to text first."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(dst)
 
 

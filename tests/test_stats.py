@@ -156,8 +156,7 @@ def test_auc_with_ties(spark):
     assert (r.rows, r.precision, r.recall, r.accuracy) == (6, 2 / 3, 2 / 3, 4 / 6)
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_exact_quantiles_both_methods(spark, inline):
+def test_exact_quantiles(spark):
     from placelens.operators.quantiles import exact_quantiles
 
     rng = np.random.default_rng(5)
@@ -165,7 +164,7 @@ def test_exact_quantiles_both_methods(spark, inline):
     rows += [("c", 7.0), (None, 1.0), (None, 2.0), ("a", None)]
     df = spark.createDataFrame(rows, "g string, value double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r.g: r.q for r in exact_quantiles(df, ["g"], probs, max_inline_distinct=10**9 if inline else 0).collect()}
+    got = {r.g: r.q for r in exact_quantiles(df, ["g"], probs).collect()}
     for g in ("a", "b", "c", None):
         vals = [v for k, v in rows if k == g and v is not None]
         assert np.allclose(got[g], np.quantile(vals, probs)), g
@@ -195,19 +194,17 @@ def test_owner_response_and_reviewers(spark):
     assert math.isclose(top[-1].cumulative_share, sum(n for _, n in want) / counts.sum())
 
 
-def test_sentiment_join_path_matches_inline(spark, monkeypatch):
+@pytest.mark.parametrize("others", [0, 3000])
+def test_sentiment_with_small_and_large_lexicons(spark, others):
     from placelens.operators import sentiment as S
 
     # Made-up review texts for the test, with repeats, case, apostrophes and no text.
     texts = ["GREAT food, great staff", "awful... not great", "don't go", None, "GREAT food, great staff", "plain"]
     reviews = spark.createDataFrame([(f"u{i}", t) for i, t in enumerate(texts)], "user_id string, text string")
-    lex = spark.createDataFrame([("great", 3.1), ("awful", -2.5), ("don't", -1.0)], "word string, score double")
-    inline = {r.user_id: (r.score, r.label) for r in S.score_reviews(reviews, lex).collect()}
-    monkeypatch.setattr(S, "MAX_INLINE_WORDS", 0)
-    joined = {r.user_id: (r.score, r.label) for r in S.score_reviews(reviews, lex).collect()}
-    assert inline == joined
-    assert inline["u0"] == (6.2, "positive") and inline["u3"] == (None, None) and inline["u5"] == (0.0, "neutral")
-    assert inline["u1"] == (0.6, "positive") and inline["u2"] == (-1.0, "negative")
+    lex = spark.createDataFrame([("great", 3.1), ("awful", -2.5), ("don't", -1.0)] + [(f"zz{k}", 9.0) for k in range(others)], "word string, score double")
+    scored = {r.user_id: (r.score, r.label) for r in S.score_reviews(reviews, lex).collect()}
+    assert scored["u0"] == (6.2, "positive") and scored["u3"] == (None, None) and scored["u5"] == (0.0, "neutral")
+    assert scored["u1"] == (0.6, "positive") and scored["u2"] == (-1.0, "negative")
 
 
 def test_iqr_all_null_column_keeps_its_row(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from placelens.operators.reviews import split_halves
@@ -55,17 +56,38 @@ def test_chunked_and_compacted(spark, tmp_path):
 
 def test_merge_by_key_is_idempotent(spark, tmp_path):
     base = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    target, staging = str(tmp_path / "t"), str(tmp_path / "s")
-    sinks.merge_by_key(base, target, "k", staging)
+    target = str(tmp_path / "t")
+    sinks.merge_by_key(base, target, "k")
     upd = spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int")
-    sinks.merge_by_key(upd, target, "k", staging + "2")
-    got = sinks.merge_by_key(upd, target, "k", staging + "3")
+    sinks.merge_by_key(upd, target, "k")
+    got = sinks.merge_by_key(upd, target, "k")
     assert sorted(tuple(r) for r in got.collect()) == [("a", 1), ("b", 20), ("c", 3)]
 
 
+def test_failed_merge_leaves_the_table(spark, tmp_path):
+    target = str(tmp_path / "t")
+    sinks.merge_by_key(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), target, "k")
+    broken = spark.range(2).select(F.col("id").cast("string").alias("k"), F.raise_error(F.lit("stop")).cast("int").alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        sinks.merge_by_key(broken, target, "k")
+    assert sorted(tuple(r) for r in sinks.read_merged(spark, target).collect()) == [("a", 1), ("b", 2)]
+    got = sinks.merge_by_key(spark.createDataFrame([("b", 3)], "k string, v int"), target, "k")
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1), ("b", 3)]
+
+
+def test_partitioned_table_is_replaced_in_full(spark, tmp_path):
+    out = str(tmp_path / "by_state")
+    rows = spark.createDataFrame([("NJ", 1), ("PA", 2)], "state string, v int")
+    sinks.write_partitioned(rows, out)
+    sinks.write_partitioned(rows.where("state = 'NJ'"), out)
+    assert [tuple(r) for r in spark.read.parquet(out).select("state", "v").collect()] == [("NJ", 1)]
+
+
 def test_halves(spark):
-    ids = spark.range(0, 11).select(F.format_string("r%02d", "id").alias("review_id"))
-    got = {r.review_id: r.half for r in split_halves(ids, "review_id").collect()}
+    ids = spark.range(0, 11).select(F.format_string("r%02d", "id").alias("review_id"), F.col("id").alias("stars"))
+    rows = split_halves(ids, "review_id").collect()
+    got = {r.review_id: r.half for r in rows}
+    assert all(r.review_id == f"r{r.stars:02d}" for r in rows)
     assert [got[f"r{i:02d}"] for i in range(11)] == ["head"] * 5 + ["tail"] * 6
 
 
