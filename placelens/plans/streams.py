@@ -1,22 +1,50 @@
-"""Streaming jobs over the raw tables: per-place review totals and census populations."""
+"""Streaming jobs: each run takes in what has arrived since the last one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placelens.session import job_path
+from placelens.sources.landing import PLACE_RECORD_SCHEMA
+from placelens.sources.tables import read_table
 from placelens.streaming import ingest as S
 
+REVIEW_COLUMNS = ["user_id", "name", "time", "rating", "text", "gmap_id", "state", "source_file", "landed_at"]
+PLACE_COLUMNS = [c.split(" ")[0] for c in PLACE_RECORD_SCHEMA.split(", ")] + ["landed_at"]
+
+
+def _files_of(folder: str, table: str) -> str:
+    """A table's files, whether it is one Parquet file or a folder of them."""
+    return f"{folder.rstrip('/')}/{table}.parquet*"
+
 
 def place_review_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the review table into per-place totals; rerunning adds nothing already counted."""
     root = job_path(spark, folder, "streams", "place_review_stats")
-    S.review_stats_stream(spark, folder, "place_reviews.parquet", f"{root}/table", f"{root}/checkpoint")
+    S.review_stats_stream(spark, _files_of(folder, "place_reviews"), f"{root}/table", f"{root}/checkpoint")
     return S.read_review_stats(spark, f"{root}/table")
 
 
 def ingest_census_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Stream census payloads into the population table, latest payload per area winning."""
     root = job_path(spark, folder, "streams", "census_population")
-    S.census_stream(spark, folder, "census_payloads.parquet", f"{root}/table", f"{root}/checkpoint")
+    S.census_stream(spark, _files_of(folder, "census_payloads"), f"{root}/table", f"{root}/checkpoint")
     return S.read_population(spark, f"{root}/table")
+
+
+def _ingest(spark: SparkSession, folder: str, kind: str, columns: list[str]) -> DataFrame:
+    lines = job_path(spark, folder, "landing", "lines")
+    S.stage_lines(read_table(spark, folder, "landing_lines"), lines)
+    root = job_path(spark, folder, "streams", f"landing_{kind}")
+    S.ingest_landing(spark, lines, kind, f"{root}/table", f"{root}/rejects", f"{root}/checkpoint")
+    return S.read_landed_table(spark, f"{root}/table", columns)
+
+
+def ingest_landing_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Load review files that landed since the last run into the review table."""
+    return _ingest(spark, folder, "reviews", REVIEW_COLUMNS)
+
+
+def ingest_landing_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Load place-metadata files that landed since the last run into the place table."""
+    return _ingest(spark, folder, "places", PLACE_COLUMNS)

@@ -29,13 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for lineage cuts and job outputs.
 
     Order: an explicit ``spark.placelens.output.dir``, then ``spark.checkpoint.dir``, then the
-    SparkContext's checkpoint folder, then the warehouse folder. The checkpoint folder of the
+    SparkContext's checkpoint folder, then the warehouse folder (for local runs: on a cluster, set one
+    of the first two). The checkpoint folder of the
     SparkContext is set to the chosen folder when it is still unset, so ``checkpoint()`` works.
     """
     base = spark.conf.get(OUTPUT_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not base:
-        base = sc.getCheckpointDir()
+    if not base and sc.getCheckpointDir():
+        # Spark adds a folder with a new name for each application; what is next to it stays.
+        base = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_placelens"
     if not sc.getCheckpointDir():

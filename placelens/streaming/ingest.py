@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators.census import latest_per_area, population_rows
+from placelens.session import path_exists
 from placelens.sources import landing as L
 
 LANDING_LINE_SCHEMA = "file_path string, line_no bigint, line string, landed_at timestamp_ntz"
@@ -21,6 +22,9 @@ REVIEW_SCHEMA = (
     "user_id string, name string, time bigint, rating bigint, text string, pics array<struct<url: array<string>>>, "
     "resp struct<time: bigint, text: string>, gmap_id string, source_file string"
 )
+#: A stream skips files that are this much older than its newest one. Files can arrive with old dates, so
+#: the limit is beyond any date.
+MAX_FILE_AGE = "36500d"
 CENSUS_SCHEMA = "fetched_at timestamp_ntz, geography string, state_fips string, payload string"
 
 
@@ -41,6 +45,24 @@ def _run_available(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _new_files(spark: SparkSession, schema: str):
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+
+
+def stage_lines(lines: DataFrame, landing_dir: str) -> None:
+    """Add the lines of landed files that ``landing_dir`` doesn't hold yet, each file's lines in one
+    Parquet file, for ``ingest_landing`` to pick up."""
+    spark = lines.sparkSession
+    if path_exists(spark, landing_dir):
+        staged = spark.read.schema(LANDING_LINE_SCHEMA).parquet(landing_dir).select("file_path").distinct()
+        lines = lines.join(staged, "file_path", "left_anti")
+    columns = [part.split(" ")[0] for part in LANDING_LINE_SCHEMA.split(", ")]
+    new = lines.select(*columns)
+    if new.isEmpty():
+        return
+    new.repartition("file_path").write.mode("append").parquet(landing_dir)
+
+
 def ingest_landing(
     spark: SparkSession,
     landing_dir: str,
@@ -58,7 +80,7 @@ def ingest_landing(
     the reject table.
     """
     lines = (
-        spark.readStream.schema(LANDING_LINE_SCHEMA)
+        _new_files(spark, LANDING_LINE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
@@ -85,13 +107,15 @@ def read_landed_table(spark: SparkSession, table_dir: str, columns: list[str]) -
     return spark.read.parquet(table_dir).select(*columns)
 
 
-def review_stats_stream(spark: SparkSession, source_dir: str, glob: str, table_dir: str, checkpoint: str) -> None:
+def review_stats_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str) -> None:
     """Per-place review counts, mean rating and first/last time, kept current as reviews arrive.
 
+    ``source`` is a pattern of Parquet files or of folders that hold them.
+
     A stateful streaming aggregation (update mode) emits the new totals of every place touched by
     a micro-batch; those rows are appended to the place table's change log.
     """
-    reviews = spark.readStream.schema(REVIEW_SCHEMA).option("pathGlobFilter", glob).parquet(source_dir)
+    reviews = _new_files(spark, REVIEW_SCHEMA).parquet(source)
     totals = reviews.groupBy("gmap_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("rating").alias("rated"),
@@ -119,9 +143,9 @@ def read_review_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def census_stream(spark: SparkSession, source_dir: str, glob: str, table_dir: str, checkpoint: str) -> None:
+def census_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str) -> None:
     """Area populations from census payloads as they arrive, logged per micro-batch."""
-    payloads = spark.readStream.schema(CENSUS_SCHEMA).option("pathGlobFilter", glob).parquet(source_dir)
+    payloads = _new_files(spark, CENSUS_SCHEMA).parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _write_batch(population_rows(batch), table_dir, batch_id, [])

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from placelens.plans import streams
 from placelens.sources import landing as L
 from placelens.streaming import ingest as S
 
@@ -34,7 +35,7 @@ def test_review_stats_stream_equals_batch(spark, tmp_path):
     folder = os.path.join(DATA, "sf0.01")
     root = str(tmp_path / "stats")
     for _ in range(2):
-        S.review_stats_stream(spark, folder, "place_reviews.parquet", f"{root}/t", f"{root}/c")
+        S.review_stats_stream(spark, f"{folder}/place_reviews.parquet*", f"{root}/t", f"{root}/c")
     got = S.read_review_stats(spark, f"{root}/t")
     r = spark.read.parquet(os.path.join(folder, "place_reviews.parquet"))
     want = r.groupBy("gmap_id").agg(
@@ -55,6 +56,40 @@ def test_census_latest_payload_wins(spark, tmp_path):
     ).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
     df.coalesce(1).write.parquet(str(src))
     root = str(tmp_path / "pop")
-    S.census_stream(spark, str(src), "*.parquet", f"{root}/t", f"{root}/c")
+    S.census_stream(spark, str(src), f"{root}/t", f"{root}/c")
     got = {r.county_fips: (r.name, r.population) for r in S.read_population(spark, f"{root}/t").collect()}
     assert got == {"001": ("A County, X", 12), "003": ("B County, X", None)}
+
+
+def test_loads_pick_up_files_that_land_later_with_old_dates(spark, tmp_path):
+    lines = spark.read.parquet(os.path.join(DATA, "sf0.001", "landing_lines.parquet"))
+    source = str(tmp_path / "raw")
+    table = f"{source}/landing_lines.parquet"
+    # The table is a folder of part files, and the second part lands after the first run.
+    early = F.pmod(F.xxhash64("file_path"), F.lit(2)) == 0
+    lines.where(early).write.parquet(table)
+    streams.ingest_landing_reviews(spark, source)
+    streams.ingest_landing_places(spark, source)
+    lines.where(~early).write.mode("append").parquet(table)
+    for job, select, to_rows, columns in (
+        (streams.ingest_landing_reviews, L.review_lines, L.to_review_rows, streams.REVIEW_COLUMNS),
+        (streams.ingest_landing_places, L.place_lines, L.to_place_rows, streams.PLACE_COLUMNS),
+    ):
+        want = _rows(to_rows(L.records(select(lines))), columns)
+        assert _rows(job(spark, source), columns) == want
+        assert _rows(job(spark, source), columns) == want
+
+
+def test_review_stats_take_part_files_with_old_dates(spark, tmp_path):
+    reviews = spark.read.parquet(os.path.join(DATA, "sf0.001", "place_reviews.parquet"))
+    source = tmp_path / "raw"
+    table = source / "place_reviews.parquet"
+    early = F.pmod(F.xxhash64("gmap_id", "user_id"), F.lit(2)) == 0
+    reviews.where(early).write.parquet(str(table))
+    streams.place_review_stats_stream(spark, str(source))
+    before = set(table.glob("*.parquet"))
+    reviews.where(~early).write.mode("append").parquet(str(table))
+    for path in set(table.glob("*.parquet")) - before:
+        os.utime(path, (1_000_000_000, 1_000_000_000))
+    got = {r.gmap_id: r.reviews for r in streams.place_review_stats_stream(spark, str(source)).collect()}
+    assert got == {r.gmap_id: r["count"] for r in reviews.groupBy("gmap_id").count().collect()}
