@@ -4,7 +4,8 @@ A copied passage can start and end anywhere, so paragraphs are not taken from li
 by content: among every ``GAP`` word 5-grams in a row, the one of the lowest hash starts a paragraph of
 ``PARAGRAPH`` words. A passage of their sum therefore holds the same paragraphs wherever it is copied.
 
-Most paragraphs occur once. Only those whose first 5-gram starts another paragraph too go on to MinHash
+Most paragraphs occur once. Two with the same first 5-gram can only be similar enough if all but the last
+words agree, so those whose beginning occurs nowhere else need no comparison. The rest go on to MinHash
 banding and an exact comparison. Of each group of similar paragraphs the first occurrence stays; the
 others are cut out, together with the words around them that both have, if that makes a whole passage.
 """
@@ -29,6 +30,9 @@ THRESHOLD = 0.8
 PARAGRAPH, GAP = 30, 20
 #: Words from one start to the next, more than.
 APART = 3
+#: Last words in which similar paragraphs with a common start can differ: each takes one of the 5-grams,
+#: and three would leave 23 of 29.
+LOOSE = 2
 #: Probability that two paragraphs right at the threshold are compared.
 RECALL = 0.98
 MOST_HASHES = 8
@@ -37,7 +41,7 @@ _WORD = re.compile(r"\S+")
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words that start paragraphs, and the hashes of their 5-grams."""
+    """Numbers of the words that start paragraphs, and hashes of the paragraphs without the last words."""
     if len(words) < PARAGRAPH + GAP:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     runs = ngram_hashes(words, NGRAM)
@@ -53,11 +57,15 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lower = np.isin(at + apart, at) & (runs[np.minimum(at + apart, len(runs) - 1)] < runs[at])
         lower |= np.isin(at - apart, at) & (runs[np.maximum(at - apart, 0)] <= runs[at])
         at = at[~lower]
-    return at, runs[at]
+    marks = runs[at]
+    for k in range(NGRAM, PARAGRAPH - LOOSE, NGRAM):
+        marks = (marks ^ runs[at + min(k, PARAGRAPH - LOOSE - NGRAM)]) * np.uint64(0x9E3779B97F4A7C15)
+        marks ^= marks >> np.uint64(32)
+    return at, marks
 
 
 def _starts(docs: DataFrame) -> DataFrame:
-    """Where paragraphs start: doc_id, start (word number), mark (hash of the first 5-gram)."""
+    """Where paragraphs start: doc_id, start (word number), mark (hash of the paragraph's beginning)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

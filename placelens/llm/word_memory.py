@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 #: Words that are remembered; forgetting them only costs time, never changes a result.
 MAX_WORDS = 600_000
 #: Texts whose new words are learnt together.
-TEXTS_TOGETHER = 5_000
+TEXTS_TOGETHER = 2_500
 
 
 class WordMemory:
