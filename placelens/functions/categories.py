@@ -35,3 +35,29 @@ def filter_categories(df, col: str = "category_name", keywords: list[str] | None
     if ids:
         cond = cond | F.col(id_col).isin(*ids)
     return df.where(cond)
+
+
+_QUOTED = r"""(?:'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*")"""
+_ITEM = rf"(?:None|np\.str_\(\s*{_QUOTED}\s*\)|{_QUOTED})"
+_LIST = rf"(?s)^\s*(?:\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*\s*,?\s*)?\]|{_ITEM})\s*$"
+
+
+def _unquoted(item: Column) -> Column:
+    """The text that a quoted list item stands for, its escapes resolved."""
+    body = F.substring(item, F.lit(2), F.length(item) - 2)
+    body = F.regexp_replace(body, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    body = F.regexp_replace(F.regexp_replace(body, r"\\'", "'"), r'(?<!\\)"', r'\\"')
+    # White space that JSON wants escaped stands in the text as it is.
+    body = F.replace(F.replace(F.replace(body, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")), F.lit("\t"), F.lit("\\t"))
+    return F.get_json_object(F.concat(F.lit('{"x":"'), body, F.lit('"}')), "$.x")
+
+
+def listed_categories(items: Column) -> Column:
+    """Categories of a list whose only item is the text of a list, such as ``"['Bar', 'Cafe', None]"``.
+
+    List items are ``None`` (left out) or quoted text, which ``np.str_(...)`` may hold. A text that is one
+    such item counts as a list of it. Any other text is one category, commas and all.
+    """
+    text = F.get(items, F.lit(0))
+    found = F.transform(F.regexp_extract_all(text, F.lit(_QUOTED), F.lit(0)), _unquoted)
+    return F.when((F.size(items) == 1) & F.coalesce(text.rlike(_LIST), F.lit(False)), found).otherwise(items)

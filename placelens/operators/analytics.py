@@ -7,12 +7,15 @@ one row in the join, not a skewed partition.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.address import city as address_city
 from placelens.functions.address import first_segment, state_code
 from placelens.functions.categories import contains_keyword, split_business_categories
+from placelens.operators.reviews import filter_unfavourable
 from placelens.operators.places import place_categories
 from placelens.operators.relational import ranked
 
@@ -133,9 +136,12 @@ def cities_by_rating(businesses: DataFrame, business_reviews: DataFrame, k: int
     return ranked(stats, [m, F.col("city").asc()], k).select("rank", "city", "mean_stars", "reviews")
 
 
-def unfavourable_categories(current: DataFrame, reviews: DataFrame, k: int = 10, offset: int = 0) -> DataFrame:
-    """Categories by count of reviews rated 3 or less; each review counts once per category of its place."""
-    counts = reviews_per_place(reviews, F.col("rating") <= 3)
+def unfavourable_categories(
+    current: DataFrame, reviews: DataFrame, k: int = 10, offset: int = 0, label_col: str | None = None
+) -> DataFrame:
+    """Categories by count of reviews rated 3 or less, or with ``label_col`` by those labelled negative or
+    neutral; each review counts once per category of its place."""
+    counts = reviews_per_place(filter_unfavourable(reviews, label_col=label_col))
     per_cat = (
         place_categories(current)
         .join(counts, "gmap_id")
@@ -219,3 +225,56 @@ def reviewer_concentration(reviews: DataFrame, k: int = 20) -> DataFrame:
         (F.col("reviews") / total).alias("share"),
         (F.sum("reviews").over(w) / total).alias("cumulative_share"),
     )
+
+
+#: Mean radius of the earth in kilometres.
+EARTH_KM = 6371.0088
+
+
+def nearby_competitors(current: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """For each restaurant, the others within ``radius_km``: how many, how many that share a category, the
+    nearest, and their mean rating.
+
+    Points on the sphere fall into cubes as wide as the radius, so neighbours are in the same cube or one
+    that touches it, also across the poles and the date line. Each restaurant meets only those.
+    """
+    usable = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    usable &= ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    places = current.where(usable & contains_keyword(F.col("categories"), ["restaurant"])).select(
+        "gmap_id",
+        "categories",
+        "avg_rating",
+        (EARTH_KM * F.cos(lat) * F.cos(lon)).alias("x"),
+        (EARTH_KM * F.cos(lat) * F.sin(lon)).alias("y"),
+        (EARTH_KM * F.sin(lat)).alias("z"),
+    )
+    cube = [F.floor(F.col(axis) / radius_km) for axis in "xyz"]
+    around = F.array(*[F.struct(*[(c + d).alias(n) for c, d, n in zip(cube, ds, ("i", "j", "k"))]) for ds in product((-1, 0, 1), repeat=3)])
+    mine = places.select("*", F.inline(around))
+    theirs = places.select(
+        F.col("gmap_id").alias("other"), F.col("categories").alias("their_categories"), F.col("avg_rating").alias("rating"),
+        *[F.col(axis).alias(f"their_{axis}") for axis in "xyz"], *[c.alias(n) for c, n in zip(cube, ("i", "j", "k"))],
+    )
+    straight = F.sqrt(sum(((F.col(axis) - F.col(f"their_{axis}")) ** 2 for axis in "xyz"), F.lit(0.0)))
+    distance = 2 * EARTH_KM * F.asin(F.least(straight / (2 * EARTH_KM), F.lit(1.0)))
+    near = (
+        mine.join(theirs, ["i", "j", "k"])
+        .where(F.col("gmap_id") != F.col("other"))
+        .withColumn("km", distance)
+        .where(F.col("km") <= radius_km)
+        .groupBy("gmap_id")
+        .agg(
+            F.count(F.lit(1)).alias("restaurants"),
+            F.count_if(F.arrays_overlap("categories", "their_categories")).alias("same_kind"),
+            F.min("km").alias("nearest_km"),
+            F.avg("rating").alias("mean_rating"),
+        )
+    )
+    return places.select("gmap_id").join(near, "gmap_id", "left").select(
+        "gmap_id",
+        F.coalesce("restaurants", F.lit(0)).alias("restaurants"),
+        F.coalesce("same_kind", F.lit(0)).alias("same_kind"),
+        "nearest_km",
+        "mean_rating",
+    )

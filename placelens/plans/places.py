@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.functions.address import with_address_parts
+from placelens.operators import analytics
 from placelens.operators import places as P
 from placelens.operators.relational import encode_with_dimension
 from placelens.session import job_path
@@ -110,3 +111,8 @@ def publish_place_tables(spark: SparkSession, folder: str) -> DataFrame:
     publish("place_attribute_bridge", bridge)
     publish("place_hours", P.weekly_schedule(P.opening_intervals(places)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def nearby_competitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The competition within five kilometres of every restaurant."""
+    return analytics.nearby_competitors(P.current_places(_places(spark, folder)))

@@ -177,3 +177,8 @@ def late_landed_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def translated_review_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per state folder, the share of map reviews whose text holds a translated/original pair."""
     return R.translated_share(_reviews(spark, folder).select("text", "source_file"))
+
+
+def unfavourable_categories_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories with the most reviews whose text reads as negative or neutral."""
+    return A.unfavourable_categories(_current(spark, folder), _labelled(spark, folder), label_col="label")
