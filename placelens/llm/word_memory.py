@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-#: Words that are remembered; forgetting them only costs time, never changes a result.
-MAX_WORDS = 600_000
+#: Words after which those that didn't come up again are forgotten. That only costs time, never changes a
+#: result.
+MAX_WORDS = 350_000
 #: Texts whose new words are learnt together.
 TEXTS_TOGETHER = 2_500
 
@@ -19,19 +20,22 @@ class WordMemory:
     def __init__(self, learn: Callable[[list[str]], list[bytes]]):
         self.learn = learn
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def look_up(self, texts: list[str]) -> Iterator[list[bytes]]:
         """For each text, the ids of what single spaces separate."""
         for at in range(0, len(texts), TEXTS_TOGETHER):
             if len(self.known) > MAX_WORDS:
-                self.known = {}
+                self.earlier, self.known = self.known, {}
             found, missing = [], []
             for text in texts[at : at + TEXTS_TOGETHER]:
                 words = text.split(" ")
                 ids = list(map(self.known.get, words))
                 found.append(ids)
                 missing.append([(k, words[k]) for k, each in enumerate(ids) if each is None])
-            new = list({word for gaps in missing for _, word in gaps})
+            wanted = {word for gaps in missing for _, word in gaps}
+            self.known.update({word: self.earlier[word] for word in wanted if word in self.earlier})
+            new = [word for word in wanted if word not in self.known]
             self.known.update(zip(new, self.learn(new)))
             for ids, gaps in zip(found, missing):
                 for k, word in gaps:
