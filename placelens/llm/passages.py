@@ -40,13 +40,25 @@ MOST_HASHES = 8
 _WORD = re.compile(r"\S+")
 
 
+def _sliding(lowest_or_highest: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest or highest of each ``width`` values in a row, in a few passes of doubled width."""
+    reach = 1
+    while 2 * reach <= width:
+        values = lowest_or_highest(values[:-reach], values[reach:])
+        reach *= 2
+    rest = width - reach
+    return lowest_or_highest(values[:-rest], values[rest:]) if rest else values
+
+
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the words that start paragraphs, and hashes of the paragraphs without the last words."""
     if len(words) < PARAGRAPH + GAP:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     runs = ngram_hashes(words, NGRAM)
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, GAP).argmin(1)
-    at = np.unique(lowest + np.arange(len(lowest)))
+    # A 5-gram is the lowest of some ``GAP`` in a row if it is the highest of the lowest around it.
+    lowest = _sliding(np.minimum, runs, GAP)
+    edge = np.zeros(GAP - 1, np.uint64)
+    at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), GAP) == runs)
     at = at[at + PARAGRAPH <= len(words)]
     # In one word repeated, each 5-gram is the lowest in turn: every ``GAP``-th is enough.
     begins = np.maximum.accumulate(np.where(np.append(True, runs[1:] != runs[:-1]), np.arange(len(runs)), 0))
@@ -54,9 +66,9 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Paragraphs that start within a few words of each other would be similar: the lower hash stays, of
     # equal ones the first.
     for apart in range(1, APART + 1):
-        lower = np.isin(at + apart, at) & (runs[np.minimum(at + apart, len(runs) - 1)] < runs[at])
-        lower |= np.isin(at - apart, at) & (runs[np.maximum(at - apart, 0)] <= runs[at])
-        at = at[~lower]
+        chosen = np.full(len(runs) + 2 * apart, np.uint64(2**64 - 1))
+        chosen[at + apart] = runs[at]
+        at = at[(chosen[at + 2 * apart] >= runs[at]) & (chosen[at] > runs[at])]
     marks = runs[at]
     for k in range(NGRAM, PARAGRAPH - LOOSE, NGRAM):
         marks = (marks ^ runs[at + min(k, PARAGRAPH - LOOSE - NGRAM)]) * np.uint64(0x9E3779B97F4A7C15)

@@ -10,8 +10,6 @@ import xxhash
 
 #: Odd 64-bit multipliers.
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-#: n-grams that are hashed at once for the signature, which bounds memory for long texts.
-_AT_ONCE = 4096
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -33,10 +31,32 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return runs * _MIX
 
 
-def set_key(ngrams: np.ndarray) -> tuple[int, int]:
-    """Two numbers that tell sets of distinct hashes apart."""
+def ngram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-gram hashes of many texts, in order: all of them, which text each is from, and the numbers
+    of the texts that have any. Texts under ``n`` words have one n-gram, of all their words."""
+    words = [word_hashes(text) for text in texts]
+    sizes = np.array([len(each) for each in words], np.int64)
+    runs = ngram_hashes(np.concatenate([*words, np.zeros(n, np.uint64)]), n)
+    counts = np.maximum(sizes - n + 1, 0)
+    of = np.repeat(np.arange(len(texts)), counts)
+    starts = np.cumsum(sizes) - sizes
+    values = runs[np.arange(len(of)) + np.repeat(starts - (np.cumsum(counts) - counts), counts)]
+    short = np.flatnonzero((sizes > 0) & (sizes < n))
+    of = np.concatenate([of, short])
+    values = np.concatenate([values, *[ngram_hashes(words[k], n) for k in short]])
+    order = np.lexsort((values, of))
+    values, of = values[order], of[order]
+    if len(of):
+        first = np.append(True, (values[1:] != values[:-1]) | (of[1:] != of[:-1]))
+        values, of = values[first], of[first]
+    return values, of, np.flatnonzero(sizes > 0)
+
+
+def set_keys(ngrams: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each set that tell sets of distinct hashes apart."""
     mixed = (ngrams ^ (ngrams >> np.uint64(29))) * _STEP
-    return int(ngrams.sum().astype(np.int64)), int((mixed ^ (mixed >> np.uint64(32))).sum().astype(np.int64))
+    mixed ^= mixed >> np.uint64(32)
+    return np.add.reduceat(ngrams, starts).view(np.int64), np.add.reduceat(mixed, starts).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -58,15 +78,14 @@ class Bands:
             raise ValueError("too few hashes for this recall")
         return best
 
-    def of(self, ngrams: np.ndarray) -> np.ndarray:
-        """A key for each band of a set that is not empty."""
-        k = np.arange(1, self.count * self.rows + 1, dtype=np.uint64)[:, None]
-        flips, factors = (k * _MIX) ^ (k << np.uint64(40)), (k * _STEP) | np.uint64(1)
-        lowest = np.full(len(k), np.uint64(2**64 - 1))
-        for at in range(0, len(ngrams), _AT_ONCE):
-            lowest = np.minimum(lowest, ((ngrams[at : at + _AT_ONCE] ^ flips) * factors).min(1))
-        keys = np.arange(self.count, dtype=np.uint64)
-        for row in lowest.reshape(self.count, self.rows).T:
-            keys = (keys ^ row) * _STEP
-            keys ^= keys >> np.uint64(32)
-        return keys.astype(np.int64)
+    def of(self, ngrams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Keys [set, band] of sets that aren't empty, given one after the other from ``starts``."""
+        keys = np.repeat(np.arange(self.count, dtype=np.uint64)[None, :], len(starts), 0)
+        for k in range(self.count * self.rows):
+            number = (k + 1) * int(_MIX)
+            flip, factor = np.uint64((number ^ k << 40) % 2**64), np.uint64((k + 1) * int(_STEP) % 2**64 | 1)
+            band = keys[:, k // self.rows]
+            band ^= np.minimum.reduceat((ngrams ^ flip) * factor, starts)
+            band *= _STEP
+            band ^= band >> np.uint64(32)
+        return keys.view(np.int64)

@@ -17,23 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from placelens.llm.components import components
-from placelens.llm.shingles import Bands, ngram_hashes, set_key, word_hashes
+from placelens.llm.shingles import Bands, ngram_sets, set_keys
 from placelens.llm.storage import stored
 
 #: Sets, and n-grams of all of them, in a block.
 BLOCK_SETS, BLOCK_NGRAMS = 512, 500_000
 #: Sets of a bucket up to which many buckets are compared together; n-grams of all those in a task.
 SMALL, TASK_NGRAMS = 16, 2_000_000
+#: Texts whose n-grams are hashed at once.
+DESCRIBED_TOGETHER = 200
 #: Columns of the membership matrix that are multiplied at once.
 COLUMNS = 4096
 
 
-def ngram_set(text: str | None, n: int) -> np.ndarray:
-    """Distinct n-gram hashes of a text, in order."""
-    found = np.sort(ngram_hashes(word_hashes(text), n))
-    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
-
-
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two of the sets share."""
     shared = np.zeros((len(sets), len(sets)), np.float32)
@@ -126,7 +122,8 @@ def _compare(n: int, threshold: float):
         task = task.sort_by([(name, "ascending") for name in ("bucket", "i", "j", "id")])
         ids, copies, bucket, i, j, block = (task[name].to_numpy() for name in ("id", "copies", "bucket", "i", "j", "block"))
         buckets = task["buckets"].to_pylist()
-        sets = [ngram_set(text, n) for text in task["text"].to_pylist()]
+        ngrams, of, _ = ngram_sets(task["text"].to_pylist(), n)
+        sets = np.split(ngrams, np.searchsorted(of, np.arange(1, len(ids))))
         changes = (bucket[1:] != bucket[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
         piece_of = np.concatenate(([0], np.cumsum(changes)))
         starts = np.flatnonzero(np.concatenate(([True], changes, [True])))
@@ -159,16 +156,17 @@ def similar(texts: DataFrame, n: int, threshold: float, bands: Bands) -> DataFra
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = ngram_set(text.as_py(), n)
-                if len(found):
-                    rows.append((key, *set_key(found), len(found), bands.of(found)))
-            columns = zip(*rows) if rows else [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(column), kind) for column, kind in zip(columns, kinds)], ["id", "k1", "k2", "size", "bands"]
-            )
+            for at in range(0, len(batch), DESCRIBED_TOGETHER):
+                some = batch.slice(at, DESCRIBED_TOGETHER)
+                ngrams, of, full = ngram_sets(some.column(1).to_pylist(), n)
+                if not len(full):
+                    continue
+                starts = np.searchsorted(of, full)
+                k1, k2 = set_keys(ngrams, starts)
+                size = np.diff(np.append(starts, len(of)))
+                keys = pa.FixedSizeListArray.from_arrays(pa.array(bands.of(ngrams, starts).ravel()), bands.count)
+                columns = [some.column(0).take(pa.array(full)), pa.array(k1), pa.array(k2), pa.array(size), keys.cast(pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "k1", "k2", "size", "bands"])
 
     sets = stored(texts.mapInArrow(describe, "id long, k1 long, k2 long, size long, bands array<long>"))
     distinct = stored(
