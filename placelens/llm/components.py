@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.llm.storage import stored
+from placelens.llm.storage import release, stored
 
 
 def _lowest(edges: DataFrame, node: str) -> DataFrame:
@@ -34,11 +34,13 @@ def components(edges: DataFrame) -> DataFrame:
         both = higher.unionByName(higher.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _lowest(both, "a").where("b > a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).distinct()
         small = _lowest(large.where("a <> b"), "a")
+        last = higher
         higher = stored(
             small.select("a", F.col("lowest").alias("b"))
             .unionByName(small.where("b <> lowest").select(F.col("b").alias("a"), F.col("lowest").alias("b")))
             .distinct()
         )
+        release(last)
         now = higher.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             break

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from placelens.llm.shingles import Bands, ngram_hashes, word_hashes
 from placelens.llm.similar_sets import similar
-from placelens.llm.storage import stored
+from placelens.llm.storage import release, stored
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -137,6 +137,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     paragraphs = stored(
         _paragraphs(docs.select("doc_id", "text").join(wanted, "doc_id")).withColumn("id", F.xxhash64("doc_id", "start"))
     )
+    release(starts)
     groups = stored(
         similar(paragraphs.select("id", "text"), NGRAM, THRESHOLD, Bands.for_recall(THRESHOLD, RECALL, MOST_HASHES))
         .where("n_links > 0")

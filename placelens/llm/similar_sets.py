@@ -18,7 +18,7 @@ from pyspark.sql import Window
 
 from placelens.llm.components import components
 from placelens.llm.shingles import Bands, ngram_sets, set_keys
-from placelens.llm.storage import stored
+from placelens.llm.storage import release, stored
 
 #: Sets, and n-grams of all of them, in a block.
 BLOCK_SETS, BLOCK_NGRAMS = 512, 500_000
@@ -207,6 +207,7 @@ def similar(texts: DataFrame, n: int, threshold: float, bands: Bands) -> DataFra
     )
     found = stored(work.groupBy("task").applyInArrow(_compare(n, threshold), "id long, links long, root long"))
 
+    release(buckets)
     groups = components(found.select("id", "root"))
     links = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
     classes = (
