@@ -1,13 +1,10 @@
-"""Substring deduplication: passages that occur in several documents, found as repeated paragraphs.
+"""Substring deduplication: passages of ``PASSAGE`` words or more that an earlier document has too.
 
-A copied passage can start and end anywhere, so paragraphs are not taken from line breaks but chosen
-by content: among every ``GAP`` word 5-grams in a row, the one of the lowest hash starts a paragraph of
-``PARAGRAPH`` words. A passage of their sum therefore holds the same paragraphs wherever it is copied.
-
-Most paragraphs occur once. Two with the same first 5-gram can only be similar enough if all but the last
-words agree, so those whose beginning occurs nowhere else need no comparison. The rest go on to MinHash
-banding and an exact comparison. Of each group of similar paragraphs the first occurrence stays; the
-others are cut out, together with the words around them that both have, if that makes a whole passage.
+Every run of ``PASSAGE`` words stays where it occurs first and is cut out elsewhere. Most runs occur once,
+so only those around repeated paragraphs are looked at. A copied passage can start and end anywhere, so
+these paragraphs are not taken from line breaks but chosen by content: among every ``GAP`` word 5-grams in
+a row, the one of the lowest hash starts a paragraph of ``PARAGRAPH`` words. A passage of their sum
+therefore holds the same paragraph wherever it is copied.
 """
 
 from __future__ import annotations
@@ -16,26 +13,23 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.llm.shingles import Bands, ngram_hashes, word_hashes
-from placelens.llm.similar_sets import similar
+from placelens.llm.shingles import ngram_hashes, word_hashes
 from placelens.llm.storage import release, stored
 
 NGRAM = 5
-THRESHOLD = 0.8
 #: Words of a paragraph, and 5-grams of which one starts a paragraph.
 PARAGRAPH, GAP = 30, 20
-#: Words from one start to the next, more than.
-APART = 3
-#: Last words in which similar paragraphs with a common start can differ: each takes one of the 5-grams,
-#: and three would leave 23 of 29.
-LOOSE = 2
-#: Probability that two paragraphs right at the threshold are compared.
-RECALL = 0.98
-MOST_HASHES = 8
+#: Words of the shortest passage that is cut.
+PASSAGE = PARAGRAPH + GAP
+#: Words next to a passage that can be the same in two documents by chance.
+CHANCE = 2
+#: Documents whose runs of words are handed on at once.
+TOGETHER = 100
 
 _WORD = re.compile(r"\S+")
 
@@ -51,8 +45,8 @@ def _sliding(lowest_or_highest: np.ufunc, values: np.ndarray, width: int) -> np.
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words that start paragraphs, and hashes of the paragraphs without the last words."""
-    if len(words) < PARAGRAPH + GAP:
+    """Numbers of the words that start paragraphs, and hashes of the paragraphs."""
+    if len(words) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     runs = ngram_hashes(words, NGRAM)
     # A 5-gram is the lowest of some ``GAP`` in a row if it is the highest of the lowest around it.
@@ -60,24 +54,21 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.zeros(GAP - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), GAP) == runs)
     at = at[at + PARAGRAPH <= len(words)]
-    # In one word repeated, each 5-gram is the lowest in turn: every ``GAP``-th is enough.
-    begins = np.maximum.accumulate(np.where(np.append(True, runs[1:] != runs[:-1]), np.arange(len(runs)), 0))
-    at = at[(at - begins[at]) % GAP == 0]
-    # Paragraphs that start within a few words of each other would be similar: the lower hash stays, of
-    # equal ones the first.
-    for apart in range(1, APART + 1):
-        chosen = np.full(len(runs) + 2 * apart, np.uint64(2**64 - 1))
-        chosen[at + apart] = runs[at]
-        at = at[(chosen[at + 2 * apart] >= runs[at]) & (chosen[at] > runs[at])]
+    # In one word repeated, each 5-gram is the lowest in turn: of paragraphs of that word alone, every
+    # ``GAP``-th is enough.
+    changes = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1], [True])))
+    stretch = np.searchsorted(changes, at, side="right")
+    inside = at + PARAGRAPH - NGRAM < changes[stretch]
+    at = at[~inside | ((at - changes[stretch - 1]) % GAP == 0)]
     marks = runs[at]
-    for k in range(NGRAM, PARAGRAPH - LOOSE, NGRAM):
-        marks = (marks ^ runs[at + min(k, PARAGRAPH - LOOSE - NGRAM)]) * np.uint64(0x9E3779B97F4A7C15)
+    for k in range(NGRAM, PARAGRAPH, NGRAM):
+        marks = (marks ^ runs[at + k]) * np.uint64(0x9E3779B97F4A7C15)
         marks ^= marks >> np.uint64(32)
     return at, marks
 
 
 def _starts(docs: DataFrame) -> DataFrame:
-    """Where paragraphs start: doc_id, start (word number), mark (hash of the paragraph's beginning)."""
+    """Where paragraphs start: doc_id, start (word number), mark (hash of the paragraph)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,71 +84,66 @@ def _starts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, start int, mark long")
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of documents with an array ``starts``: doc_id, start, text, and 16-bit hashes of up
-    to ``GAP`` words on either side, nearest first."""
-    schema = "doc_id long, start int, text string, before array<smallint>, after array<smallint>"
+def _runs(docs: DataFrame) -> DataFrame:
+    """Runs of ``PASSAGE`` words that hold a paragraph of the array ``starts``: doc_id, start, run (hash)."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, text, starts in zip(*[column.to_pylist() for column in batch.columns]):
-                words = text.split()
-                hashes = word_hashes(text).astype(np.uint16).view(np.int16)
-                for at in starts:
-                    end = at + PARAGRAPH
-                    near = hashes[max(0, at - GAP) : at][::-1].tolist(), hashes[end : end + GAP].tolist()
-                    rows.append((key, at, " ".join(words[at:end]), *near))
-            columns = zip(*rows) if rows else [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int16()), pa.list_(pa.int16()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)], ["doc_id", "start", "text", "before", "after"]
-            )
-
-    return docs.select("doc_id", "text", "starts").mapInArrow(cut, schema)
-
-
-def _agree(a: Column, b: Column) -> Column:
-    """How many elements two arrays have in common from the start on."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(same, False)
-    return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Word ranges that repeat an earlier passage: doc_id, start, end (from 0, end not included),
-    kept_doc_id (where the passage stays).
-
-    Ranges of one document can overlap. Earlier means a lower doc_id, then a lower word number, so a
-    passage repeated within a document counts too. ``docs`` has distinct doc_ids.
+            for first in range(0, len(batch), TOGETHER):
+                some = batch.slice(first, TOGETHER)
+                found = []
+                for text, starts in zip(some.column(1).to_pylist(), some.column(2).to_pylist()):
+                    runs, starts = ngram_hashes(word_hashes(text), PASSAGE), np.array(starts)
+                    around = np.zeros(len(runs) + 1, np.int64)
+                    np.add.at(around, np.maximum(starts - GAP, 0), 1)
+                    np.add.at(around, np.minimum(starts + 1, len(runs)), -1)
+                    at = np.flatnonzero(np.cumsum(around) > 0)
+                    found.append((at, runs[at]))
+                keys = some.column(0).to_numpy(zero_copy_only=False).repeat([len(at) for at, _ in found])
+                at, runs = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, pa.int64()), pa.array(at.astype(np.int32)), pa.array(runs.view(np.int64))], ["doc_id", "start", "run"]
+                )
+
+    return docs.select("doc_id", "text", "starts").mapInArrow(find, "doc_id long, start int, run long")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of ``PASSAGE`` words that occur earlier too: doc_id, start (word number, from 0), kept_doc_id
+    (where the run occurs first).
+
+    Earlier means a lower doc_id, then a lower word number, so a passage repeated within a document
+    counts too, unless it overlaps the first. ``docs`` has distinct doc_ids.
     """
     starts = stored(_starts(docs))
     twice = starts.groupBy("mark").count().where("count > 1").select("mark")
-    wanted = starts.join(twice, "mark").groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
-    paragraphs = stored(
-        _paragraphs(docs.select("doc_id", "text").join(wanted, "doc_id")).withColumn("id", F.xxhash64("doc_id", "start"))
-    )
+    wanted = starts.join(twice, "mark").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    runs = stored(_runs(docs.select("doc_id", "text").join(wanted, "doc_id")))
     release(starts)
-    groups = stored(
-        similar(paragraphs.select("id", "text"), NGRAM, THRESHOLD, Bands.for_recall(THRESHOLD, RECALL, MOST_HASHES))
-        .where("n_links > 0")
-        .select("id", "class_id")
-    )
-    members = paragraphs.drop("text").join(groups, "id")
-    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "start", "before", "after")).alias("kept"))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     return (
-        members.join(first, "class_id")
-        .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") != F.col("kept.start")))
-        .select(
-            "doc_id",
-            (F.col("start") - _agree(F.col("before"), F.col("kept.before"))).alias("start"),
-            (F.col("start") + PARAGRAPH + _agree(F.col("after"), F.col("kept.after"))).alias("end"),
-            F.col("kept.doc_id").alias("kept_doc_id"),
-        )
-        .where(F.col("end") - F.col("start") >= PARAGRAPH + GAP)
+        runs.join(first, "run")
+        .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") - F.col("kept.start") >= PASSAGE))
+        .select("doc_id", "start", F.col("kept.doc_id").alias("kept_doc_id"))
     )
 
 
+def _chance(kept: np.ndarray) -> int:
+    """How many of the first runs in a row only add words that are the same by chance: the next run is in
+    an earlier document, which doesn't have those words."""
+    return max((n for n in range(1, min(CHANCE, len(kept) - 1) + 1) if kept[n] < kept[:n].min()), default=0)
+
+
+def _passages(starts: np.ndarray, kept: np.ndarray) -> list[tuple[int, int, set[int]]]:
+    """Repeated runs of a document, in order, as passages: start, end, and documents that have them."""
+    found = []
+    for at in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts) != 1) + 1):
+        at = at[_chance(kept[at]) :]
+        at = at[: len(at) - _chance(kept[at][::-1])]
+        found.append((int(starts[at[0]]), int(starts[at[-1]]) + PASSAGE, set(kept[at].tolist())))
+    return found
+
+
 def _without(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int]:
     """The text without the words in the ranges, and how many words that were."""
     words = list(_WORD.finditer(text))
@@ -176,37 +162,41 @@ def _without(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int]:
     return "".join(parts), sum(out)
 
 
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges in order, those that touch or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if out and start <= out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
 def deduplicate(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and three new columns.
 
     ``removed_words`` says how many words went, ``removed_ranges`` which (start and end word in the old
     text) and ``kept_in`` the documents that still have them. Texts without repeats, NULL and empty ones
     stay as they are, with 0 and empty arrays; a document that was all repeats keeps its row with an
-    empty text. Every repeat of a passage of ``PARAGRAPH + GAP`` words or more is found.
+    empty text. Every repeat of a passage of ``PASSAGE`` words or more is found, whichever documents share
+    it; at its edges, up to ``CHANCE`` words that the first of them doesn't have can stay.
     """
-    ranges = (
-        repeated_passages(docs)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_ranges"),
-            F.array_sort(F.collect_set("kept_doc_id")).alias("kept_in"),
-        )
-    )
-
-    @F.pandas_udf("text string, removed_words int")
-    def cut(texts, removed):
-        import pandas as pd
-
-        rows = [
-            (text, 0) if found is None or text is None else _without(text, [(x["start"], x["end"]) for x in found])
-            for text, found in zip(texts, removed)
-        ]
-        return pd.DataFrame(rows, columns=["text", "removed_words"])
-
-    joined = docs.join(ranges, "doc_id", "left").withColumn("_cut", cut("text", "removed_ranges"))
+    runs = repeated_runs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "kept_doc_id"))).alias("_runs"))
+
+    @F.pandas_udf("text string, removed_words int, removed_ranges array<struct<start:int,end:int>>, kept_in array<bigint>")
+    def cut(texts: pd.Series, starts: pd.Series, kept: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, at, of in zip(texts, starts, kept):
+            found = [] if at is None else _passages(at, of)
+            ranges = _joined([(start, end) for start, end, _ in found])
+            changed = _without(text, ranges) if ranges else (text, 0)
+            rows.append((*changed, [{"start": a, "end": b} for a, b in ranges], sorted(set().union(*[x for _, _, x in found]))))
+        return pd.DataFrame(rows, columns=["text", "removed_words", "removed_ranges", "kept_in"])
+
+    joined = docs.join(runs, "doc_id", "left").withColumn("_cut", cut("text", "_runs.start", "_runs.kept_doc_id"))
     return joined.select(
         *[F.col("_cut.text").alias("text") if name == "text" else F.col(name) for name in docs.columns],
         "_cut.removed_words",
-        F.coalesce("removed_ranges", F.array().cast("array<struct<start:int,end:int>>")).alias("removed_ranges"),
-        F.coalesce("kept_in", F.array().cast("array<bigint>")).alias("kept_in"),
+        "_cut.removed_ranges",
+        "_cut.kept_in",
     )

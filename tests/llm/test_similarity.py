@@ -129,6 +129,22 @@ def test_passages_are_cut_from_later_documents_only(docs_of):
         assert found[k].text == text and found[k].removed_words == 0 and found[k].kept_in == []
 
 
+def test_passages_are_cut_though_the_first_holder_has_an_edited_one(docs_of):
+    draw = random.Random(21)
+    texts, passages_of = {}, {}
+    for k in range(0, 90, 3):
+        passage = prose(draw, 51 + k % 12)
+        edited = list(passage)
+        edited[2 + k % 9] = "edited"
+        for copy, words in enumerate((edited, passage, passage)):
+            texts[k + copy] = " ".join([*prose(draw, 60), f"a{k + copy}", *words, f"z{k + copy}", *prose(draw, 60)])
+        passages_of[k + 2] = passage
+    found = {row.doc_id: row for row in passages.deduplicate(docs_of(texts)).collect()}
+    for k, passage in passages_of.items():
+        assert found[k].removed_words == len(passage), k
+        assert found[k].text.split() == texts[k].split()[:61] + texts[k].split()[-61:]
+
+
 def test_whole_copies_leave_an_empty_text(docs_of):
     text = " ".join(prose(random.Random(4), 100))
     found = {row.doc_id: row.text for row in passages.deduplicate(docs_of({5: text, 9: text})).collect()}
