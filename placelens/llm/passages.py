@@ -1,10 +1,13 @@
-"""Substring deduplication: passages of ``PASSAGE`` words or more that an earlier document has too.
+"""Substring deduplication: passages that an earlier document has too, word for word or nearly so.
 
-Every run of ``PASSAGE`` words stays where it occurs first and is cut out elsewhere. Most runs occur once,
-so only those around repeated paragraphs are looked at. A copied passage can start and end anywhere, so
-these paragraphs are not taken from line breaks but chosen by content: among every ``GAP`` word 5-grams in
-a row, the one of the lowest hash starts a paragraph of ``PARAGRAPH`` words. A passage of their sum
-therefore holds the same paragraph wherever it is copied.
+Whole paragraphs of a text (blocks between blank lines, or lines if it has no blank ones) are compared by
+MinHash banding and the Jaccard similarity of their word 5-grams. Of each group of similar ones the first
+stays. That finds edited and short paragraphs, but not passages that start or end within one.
+
+So, besides, every run of ``PASSAGE`` words stays where it occurs first and is cut out elsewhere. Most runs occur once,
+so only those around repeated samples are looked at. Samples are chosen by content: among every ``GAP``
+word 5-grams in a row, the one of the lowest hash starts a sample of ``SAMPLE`` words. A passage of their
+sum therefore holds the same sample wherever it is copied.
 """
 
 from __future__ import annotations
@@ -18,20 +21,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelens.llm.shingles import ngram_hashes, word_hashes
+from placelens.llm.shingles import Bands, ngram_hashes, word_hashes
+from placelens.llm.similar_sets import similar
 from placelens.llm.storage import release, stored
 
 NGRAM = 5
-#: Words of a paragraph, and 5-grams of which one starts a paragraph.
-PARAGRAPH, GAP = 30, 20
+#: Jaccard similarity of paragraphs that count as the same, and probability that two right at it are compared.
+THRESHOLD, RECALL = 0.8, 0.98
+MOST_HASHES = 8
+#: Words of a sample, and 5-grams of which one starts a sample.
+SAMPLE, GAP = 30, 20
 #: Words of the shortest passage that is cut.
-PASSAGE = PARAGRAPH + GAP
+PASSAGE = SAMPLE + GAP
 #: Words next to a passage that can be the same in two documents by chance.
 CHANCE = 2
 #: Documents whose runs of words are handed on at once.
 TOGETHER = 100
 
 _WORD = re.compile(r"\S+")
+#: What is between paragraphs; patterns mean the same to Java and Python.
+_BLANK_LINE, _LINE_END = r"\n[ \t\r\n]*\n", r"\n"
+#: Paragraphs with at least one 5-gram.
+_LONG_ENOUGH = r"(?U)^\s*+(?:\S++\s++){%d}\S" % (NGRAM - 1)
 
 
 def _sliding(lowest_or_highest: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -45,7 +56,7 @@ def _sliding(lowest_or_highest: np.ufunc, values: np.ndarray, width: int) -> np.
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words that start paragraphs, and hashes of the paragraphs."""
+    """Numbers of the words that start samples, and hashes of the samples."""
     if len(words) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     runs = ngram_hashes(words, NGRAM)
@@ -53,22 +64,22 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest = _sliding(np.minimum, runs, GAP)
     edge = np.zeros(GAP - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), GAP) == runs)
-    at = at[at + PARAGRAPH <= len(words)]
-    # In one word repeated, each 5-gram is the lowest in turn: of paragraphs of that word alone, every
+    at = at[at + SAMPLE <= len(words)]
+    # In one word repeated, each 5-gram is the lowest in turn: of samples of that word alone, every
     # ``GAP``-th is enough.
     changes = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1], [True])))
     stretch = np.searchsorted(changes, at, side="right")
-    inside = at + PARAGRAPH - NGRAM < changes[stretch]
+    inside = at + SAMPLE - NGRAM < changes[stretch]
     at = at[~inside | ((at - changes[stretch - 1]) % GAP == 0)]
     marks = runs[at]
-    for k in range(NGRAM, PARAGRAPH, NGRAM):
+    for k in range(NGRAM, SAMPLE, NGRAM):
         marks = (marks ^ runs[at + k]) * np.uint64(0x9E3779B97F4A7C15)
         marks ^= marks >> np.uint64(32)
     return at, marks
 
 
 def _starts(docs: DataFrame) -> DataFrame:
-    """Where paragraphs start: doc_id, start (word number), mark (hash of the paragraph)."""
+    """Where samples start: doc_id, start (word number), mark (hash of the sample)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +96,7 @@ def _starts(docs: DataFrame) -> DataFrame:
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """Runs of ``PASSAGE`` words that hold a paragraph of the array ``starts``: doc_id, start, run (hash)."""
+    """Runs of ``PASSAGE`` words that hold a sample of the array ``starts``: doc_id, start, run (hash)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,6 +139,38 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
 
 
+def similar_paragraphs(docs: DataFrame) -> DataFrame:
+    """Paragraphs like an earlier one: doc_id, number (of the paragraph, from 0), kept_doc_id (where the
+    first of the group is).
+
+    Similarity leads on from paragraph to paragraph. Those under ``NGRAM`` words, such as headings and
+    names, are not compared. ``docs`` has distinct doc_ids.
+    """
+    between = F.when(F.col("text").rlike(_BLANK_LINE), _BLANK_LINE).otherwise(_LINE_END)
+    paragraphs = (
+        docs.select("doc_id", F.posexplode(F.split("text", between)).alias("number", "text"))
+        .where(F.col("text").rlike(_LONG_ENOUGH))
+        .withColumn("id", F.xxhash64("doc_id", "number"))
+    )
+    groups = similar(paragraphs.select("id", "text"), NGRAM, THRESHOLD, Bands.for_recall(THRESHOLD, RECALL, MOST_HASHES))
+    members = stored(
+        paragraphs.select("id", "doc_id", "number").join(groups.where("n_links > 0").select("id", "class_id"), "id").drop("id")
+    )
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "number")).alias("kept"))
+    return (
+        members.join(first, "class_id")
+        .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("number") != F.col("kept.number")))
+        .select("doc_id", "number", F.col("kept.doc_id").alias("kept_doc_id"))
+    )
+
+
+def _paragraph_ranges(text: str, numbers: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end word of the paragraphs with these numbers."""
+    paragraphs = re.split(_BLANK_LINE if re.search(_BLANK_LINE, text) else _LINE_END, text)
+    ends = np.cumsum([0, *[len(paragraph.split()) for paragraph in paragraphs]]).tolist()
+    return [(ends[k], ends[k + 1]) for k in numbers]
+
+
 def _chance(kept: np.ndarray) -> int:
     """How many of the first runs in a row only add words that are the same by chance: the next run is in
     an earlier document, which doesn't have those words."""
@@ -179,21 +222,29 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     text) and ``kept_in`` the documents that still have them. Texts without repeats, NULL and empty ones
     stay as they are, with 0 and empty arrays; a document that was all repeats keeps its row with an
     empty text. Every repeat of a passage of ``PASSAGE`` words or more is found, whichever documents share
-    it; at its edges, up to ``CHANCE`` words that the first of them doesn't have can stay.
+    it; at its edges, up to ``CHANCE`` words that the first of them doesn't have can stay. Paragraphs
+    similar to an earlier one go as a whole.
     """
     runs = repeated_runs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "kept_doc_id"))).alias("_runs"))
+    like = similar_paragraphs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("number", "kept_doc_id"))).alias("_like"))
 
     @F.pandas_udf("text string, removed_words int, removed_ranges array<struct<start:int,end:int>>, kept_in array<bigint>")
-    def cut(texts: pd.Series, starts: pd.Series, kept: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, kept: pd.Series, numbers: pd.Series, like: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at, of in zip(texts, starts, kept):
+        for text, at, of, paragraphs, others in zip(texts, starts, kept, numbers, like):
             found = [] if at is None else _passages(at, of)
-            ranges = _joined([(start, end) for start, end, _ in found])
+            ranges, holders = [(start, end) for start, end, _ in found], set().union(*[x for _, _, x in found])
+            if paragraphs is not None:
+                ranges += _paragraph_ranges(text, paragraphs)
+                holders |= set(others.tolist())
+            ranges = _joined(ranges)
             changed = _without(text, ranges) if ranges else (text, 0)
-            rows.append((*changed, [{"start": a, "end": b} for a, b in ranges], sorted(set().union(*[x for _, _, x in found]))))
+            rows.append((*changed, [{"start": a, "end": b} for a, b in ranges], sorted(holders)))
         return pd.DataFrame(rows, columns=["text", "removed_words", "removed_ranges", "kept_in"])
 
-    joined = docs.join(runs, "doc_id", "left").withColumn("_cut", cut("text", "_runs.start", "_runs.kept_doc_id"))
+    found = runs.join(like, "doc_id", "full")
+    cuts = cut("text", "_runs.start", "_runs.kept_doc_id", "_like.number", "_like.kept_doc_id")
+    joined = docs.join(found, "doc_id", "left").withColumn("_cut", cuts)
     return joined.select(
         *[F.col("_cut.text").alias("text") if name == "text" else F.col(name) for name in docs.columns],
         "_cut.removed_words",

@@ -145,6 +145,25 @@ def test_passages_are_cut_though_the_first_holder_has_an_edited_one(docs_of):
         assert found[k].text.split() == texts[k].split()[:61] + texts[k].split()[-61:]
 
 
+@pytest.mark.parametrize("between", ["\n", "\n \n"])
+def test_edited_and_short_paragraphs_are_cut(docs_of, between):
+    draw = random.Random(8)
+    first, long, short = prose(draw, 60), prose(draw, 300), prose(draw, 12)
+    edited = [*first[:30], "edited", *first[31:]]
+    rewritten = ["edited" if k % 45 == 44 else word for k, word in enumerate(long)]
+    own = [" ".join(prose(draw, 40)) for _ in range(4)]
+    texts = {
+        1: between.join([own[0], " ".join(first), " ".join(long), "Two words", " ".join(short)]),
+        2: between.join([own[1], " ".join(edited), own[2], "Two words"]),
+        3: between.join([" ".join(short), " ".join(rewritten), own[3]]),
+    }
+    found = {row.doc_id: row for row in passages.deduplicate(docs_of(texts)).collect()}
+    assert found[1].text == texts[1] and found[1].removed_words == 0
+    assert found[2].text.split() == f"{own[1]} {own[2]} Two words".split() and found[2].kept_in == [1]
+    assert [tuple(x) for x in found[2].removed_ranges] == [(40, 100)]
+    assert found[3].text.split() == own[3].split() and found[3].removed_words == 312
+
+
 def test_whole_copies_leave_an_empty_text(docs_of):
     text = " ".join(prose(random.Random(4), 100))
     found = {row.doc_id: row.text for row in passages.deduplicate(docs_of({5: text, 9: text})).collect()}
