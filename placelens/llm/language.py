@@ -24,8 +24,11 @@ ORDER = 4
 SAMPLE = 2_000
 #: One in so many sampled documents serves to set the rejection limit and the scores instead.
 CALIBRATION = 5
-#: Standard deviations from the language's mean that are never rejected.
-LEAST_LIMIT = 8.0
+#: Standard deviations from the language's mean that are never rejected. Short texts full of codes reach
+#: 23, texts in other languages start near 40.
+LEAST_LIMIT = 30.0
+#: Share of a language's texts that set its limit. The most surprising ones can be wrongly labelled.
+TYPICAL = 0.98
 #: Characters over which chance in a short text evens out.
 SHORT = 50
 #: Words whose scores a worker remembers, and that it scores at once.
@@ -97,7 +100,7 @@ class Model:
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     mean: np.ndarray = field(default_factory=lambda: np.zeros(0))
     deviation: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    limit: float = np.inf
+    limit: np.ndarray = field(default_factory=lambda: np.zeros(0))
     sharpness: float = 10.0
 
     @classmethod
@@ -134,7 +137,7 @@ class Model:
         best = entropy.argmin(1)
         least = entropy.min(1)
         score = 1 / np.exp(-self.sharpness * (entropy - least[:, None])).sum(1)
-        return best, score, self._surprise(totals[:, 0], least, best) <= self.limit
+        return best, score, self._surprise(totals[:, 0], least, best) <= self.limit[best]
 
     def _surprise(self, characters: np.ndarray, entropy: np.ndarray, language: np.ndarray) -> np.ndarray:
         chance = np.sqrt(1 + SHORT / np.maximum(characters, 1))
@@ -149,8 +152,12 @@ class Model:
         self.mean = np.array([np.median(own[language == x]) if (language == x).any() else overall for x in k])
         spread = [np.median(np.abs(own[language == x] - self.mean[x])) * 1.5 if (language == x).any() else 0 for x in k]
         self.deviation = np.maximum(spread, 0.05 * self.mean + 1e-9)
+        self.limit = np.full(len(self.languages), LEAST_LIMIT if len(own) else np.inf)
         if len(own):
-            self.limit = max(LEAST_LIMIT, 1.5 * float(self._surprise(totals[:, 0], own, language).max()))
+            surprise, agreed = self._surprise(totals[:, 0], own, language), entropy.argmin(1) == language
+            for x in np.unique(language[agreed]):
+                typical = np.quantile(surprise[agreed & (language == x)], TYPICAL, method="lower")
+                self.limit[x] = max(LEAST_LIMIT, 1.5 * typical)
             losses = {
                 sharpness: np.log(np.exp(-sharpness * (entropy - own[:, None])).sum(1)).mean()
                 for sharpness in (1.0, 3.0, 10.0, 30.0, 100.0)

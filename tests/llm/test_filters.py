@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+
+import numpy as np
 
 from placelens.llm import language, url_rules
 from placelens.llm.queries import SITE_RULES
@@ -32,6 +35,19 @@ def test_languages_of_unseen_texts(docs_of):
     assert language.identify(docs_of([]), model).count() == 0
 
 
+def test_wrongly_labelled_texts_do_not_switch_rejection_off():
+    draw = random.Random(3)
+    counts = {lang: Counter(language.words(text_in(lang, draw, 4000))) for lang in SYLLABLES}
+    model = language.Model.learn(counts)
+    scorer = language.Scorer(model)
+    unknown = ["xyqw zzvj wqyx vvjz " * 20, "jzwq qqxy zvwx " * 30]
+    labelled = [(k, text_in(lang, draw, 60)) for k, lang in enumerate(SYLLABLES) for _ in range(30)]
+    labelled += [(0, text_in("bb", draw, 60)), (0, unknown[0]), (1, text_in("cc", draw, 60))]  # labelled wrongly
+    model.calibrate(np.array([k for k, _ in labelled]), scorer.totals([text for _, text in labelled]))
+    assert not model.judge(scorer.totals(unknown))[2].any()
+    assert model.judge(scorer.totals([text_in(lang, draw, 25) for lang in SYLLABLES for _ in range(20)]))[2].all()
+
+
 def chance(model: language.Model, word: str, at: int) -> float:
     """Probability of one character (or the end) of a word after those before it, looked up plainly."""
     grams, contexts, _ = language._hashes([word])
