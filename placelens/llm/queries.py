@@ -121,6 +121,11 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     what changed since, and nothing if the table is the same."""
     docs = read_table(spark, folder, "documents")
     rollup = token_rollup.TokenRollup(spark, job_path(spark, folder, "rollups", "tokens"), "word_bpe_49k")
-    state = docs.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_id", "source", "lang", "text"))).first()
-    rollup.commit(f"{state[0]}-{state[1]}", rollup.changes_to(docs))
+    # A sum, unlike an XOR, also tells repeated rows apart; the flag tells which of two columns is NULL.
+    row = F.xxhash64("doc_id", "source", F.isnull("source"), "lang", "text").cast("decimal(20,0)")
+    state = "-".join(map(str, docs.agg(F.count("*"), F.coalesce(F.sum(row), F.lit(0))).first()))
+    last = rollup.commits().orderBy(F.desc("number")).first()
+    if last is None or last.batch.partition(":")[2] != state:
+        # Named by the step too: the table can return to a state that it had before.
+        rollup.commit(f"{last.number if last else 0}:{state}", rollup.changes_to(docs))
     return rollup.totals()

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from placelens.llm import byte_bpe, packing, token_matrix, token_rollup, word_tokens
+from placelens.llm import byte_bpe, packing, queries, token_matrix, token_rollup, word_tokens
 
 PIECES = [
     "a", "B", "the", "Harbour", " ", "  ", "\n", " \n", "\t", "é", "'s", "'", "12", "٣", " ", "　", "\x1c", "\x85",
@@ -157,3 +157,14 @@ def test_token_totals_follow_changes_and_repeat_no_batch(spark, docs_of, tmp_pat
     newer = token_rollup.TokenRollup(spark, rollup.folder, "v2")
     assert newer.commit("c", newer.changes_to(second))
     assert {key[2] for key in totals()} == {"v2"}
+
+
+def test_token_totals_follow_a_table_that_returns_to_an_earlier_state(spark, docs_of, tmp_path):
+    def totals(docs):
+        docs.write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+        return [(row.documents, row.tokens) for row in queries.token_totals(spark, str(tmp_path)).collect()]
+
+    first, second = docs_of({1: "one two", 2: "three"}), docs_of({1: "one two four"})
+    assert [totals(docs) for docs in (first, second, first, first)] == [[(2, 3)], [(1, 3)], [(2, 3)], [(2, 3)]]
+    twice, other = docs_of({5: "one"}), docs_of({5: "one two"})
+    assert [totals(docs.unionByName(docs)) for docs in (twice, other)] == [[(1, 1)], [(1, 2)]]
