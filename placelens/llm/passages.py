@@ -215,16 +215,8 @@ def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def deduplicate(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and three new columns.
-
-    ``removed_words`` says how many words went, ``removed_ranges`` which (start and end word in the old
-    text) and ``kept_in`` the documents that still have them. Texts without repeats, NULL and empty ones
-    stay as they are, with 0 and empty arrays; a document that was all repeats keeps its row with an
-    empty text. Every repeat of a passage of ``PASSAGE`` words or more is found, whichever documents share
-    it; at its edges, up to ``CHANCE`` words that the first of them doesn't have can stay. Paragraphs
-    similar to an earlier one go as a whole.
-    """
+def _deduplicated(docs: DataFrame) -> DataFrame:
+    """``deduplicate`` for distinct doc_ids."""
     runs = repeated_runs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "kept_doc_id"))).alias("_runs"))
     like = similar_paragraphs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("number", "kept_doc_id"))).alias("_like"))
 
@@ -251,3 +243,34 @@ def deduplicate(docs: DataFrame) -> DataFrame:
         "_cut.removed_ranges",
         "_cut.kept_in",
     )
+
+
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and three new columns.
+
+    ``removed_words`` says how many words went, ``removed_ranges`` which (start and end word in the old
+    text) and ``kept_in`` the documents that still have them. Texts without repeats, NULL and empty ones
+    stay as they are, with 0 and empty arrays; a document that was all repeats keeps its row with an
+    empty text. Every repeat of a passage of ``PASSAGE`` words or more is found, whichever documents share
+    it; at its edges, up to ``CHANCE`` words that the first of them doesn't have can stay. Paragraphs
+    similar to an earlier one go as a whole.
+
+    Each row is a document, also if its doc_id repeats or is NULL; those without one come last.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _deduplicated(docs)
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    rows = stored(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    cut = stored(_deduplicated(rows.withColumnsRenamed({"doc_id": "_known"}).withColumnsRenamed({"_row": "doc_id"})))
+    holders = (
+        cut.select("doc_id", F.explode("kept_in").alias("_row"))
+        .join(rows.select("_row", F.col("doc_id").alias("_holder")), "_row")
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.collect_set("_holder")).alias("_holders"))
+    )
+    return cut.join(holders, "doc_id", "left").select(
+        *[F.col("_known").alias("doc_id") if name == "doc_id" else F.col(name) for name in docs.columns],
+        "removed_words",
+        "removed_ranges",
+        F.coalesce("_holders", F.array().cast("array<bigint>")).alias("kept_in"),
+    )

@@ -83,6 +83,18 @@ def test_one_of_each_group_stays_with_its_columns(docs_of):
     assert ngram_join.one_of_each(docs_of([])).count() == 0
 
 
+def test_null_and_repeated_doc_ids(spark):
+    draw = random.Random(6)
+    copied, repeated, alone, unknown = (" ".join(prose(draw, 40)) for _ in range(4))
+    rows = [(None, copied), (7, copied), (3, copied), *[(4, repeated)] * 3, (None, alone), (None, unknown), (None, unknown), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(row) for row in ngram_join.near_duplicates(docs).collect()]
+    expected = [(None, 3, 2), (7, 3, 2), (3, 3, 2), *[(4, 4, 2)] * 3, (None, None, 0), *[(None, None, 1)] * 2, (None, None, 0)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    kept = [tuple(row) for row in ngram_join.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, copied), (4, repeated), (None, alone), (None, unknown), (None, None)], key=str)
+
+
 def test_bands_reach_their_recall():
     bands = Bands.for_recall(0.8, 0.999, 128)
     assert 1 - (1 - 0.8**bands.rows) ** bands.count >= 0.999 and bands.count * bands.rows <= 128
@@ -164,6 +176,16 @@ def test_edited_and_short_paragraphs_are_cut(docs_of, between):
     assert found[3].text.split() == own[3].split() and found[3].removed_words == 312
 
 
+def test_passages_of_documents_with_null_and_repeated_doc_ids(spark):
+    draw = random.Random(12)
+    passage = " ".join(prose(draw, 60))
+    own = [" ".join(prose(draw, 70)) for _ in range(5)]
+    rows = [(None, f"{own[0]} a {passage}"), (5, f"{own[1]} b {passage}"), (2, f"c {passage} {own[2]}"), (5, own[3]), (None, own[4])]
+    found = passages.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(None, f"{own[0]} a", [2]), (5, f"{own[1]} b", [2]), (2, rows[2][1], []), (5, own[3], []), (None, own[4], [])]
+    assert sorted([(row.doc_id, row.text.strip(), row.kept_in) for row in found], key=str) == sorted(expected, key=str)
+
+
 def test_whole_copies_leave_an_empty_text(docs_of):
     text = " ".join(prose(random.Random(4), 100))
     found = {row.doc_id: row.text for row in passages.deduplicate(docs_of({5: text, 9: text})).collect()}
