@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.llm import (
+    alignment,
     byte_bpe,
     fingerprints,
     language,
+    main_text,
     nearest,
     ngram_join,
     packing,
     passages,
+    prefix_trie,
     token_matrix,
     token_rollup,
     url_rules,
@@ -23,6 +26,8 @@ from placelens.session import job_path
 from placelens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+#: Conversations that share an opening, and how many turns of it they can share: fewer than this.
+OPENINGS, SHARED_TURNS = 20, 4
 #: What to do with pages of a host and its subdomains below a path; the longest rule counts.
 SITE_RULES = (
     ("allow", "com/"),
@@ -95,6 +100,29 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge(pages, url_rules.rules(spark, list(SITE_RULES)))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and the like."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes of a trie of conversations in which many branch off from another one.
+
+    Conversations are recorded once each. To size a cache of computed beginnings, every one is taken to begin
+    like the first of its twenty, by none to three turns, as sampled continuations of one opening do.
+    """
+    told = prefix_trie.paths(read_table(spark, folder, "conversations"))
+    conv_id = F.col("conv_id")
+    shared = F.crc32(conv_id.cast("string").cast("binary")) % SHARED_TURNS
+    return prefix_trie.trie(prefix_trie.branched(told, conv_id - conv_id % OPENINGS, shared.cast("int"), SHARED_TURNS - 1))
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in every document."""
+    return alignment.align(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates and how many documents are like it."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
