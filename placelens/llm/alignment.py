@@ -29,7 +29,7 @@ from placelens.llm.storage import stored
 
 BYTE_RANKS, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: Words that are encoded in one run, and documents whose pairs are listed at once.
-WORDS_IN_RUN, DOCUMENTS_AT_ONCE = 1000, 1000
+WORDS_IN_RUN, DOCUMENTS_AT_ONCE = 1000, 500
 #: Characters from which a word goes to the encoder whose time grows in proportion to its length.
 LONG_WORD = 1000
 #: Stands for a space in the pieces of the second tokenizer.

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are taken together; a longer text is taken alone.
-BYTES_TOGETHER = 32_000_000
+BYTES_TOGETHER = 8_000_000
 #: A single space between two other characters. Splitters that let a space open the next word and tokenizers
 #: that never join across one give the same tokens if the text is cut there first.
 SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
