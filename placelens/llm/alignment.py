@@ -138,7 +138,7 @@ class Aligner:
     def _encode(self, text: str, long: bool) -> tuple[list[int], list[int]] | None:
         """Ids of a space and the text by both tokenizers; None if they don't stand for just that."""
         if long:
-            first = np.frombuffer(self.long_words.encode([" " + text])[0], "<i4").tolist()
+            first = np.frombuffer(self.long_words.encode_cuts([" " + text])[0], "<i4").tolist()
         else:
             first = self.first.encode_ordinary(" " + text)
         second = self.second.encode(text, num_threads=1)

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from placelens.llm.word_memory import WordMemory
+from placelens.llm.distinct_words import Words, gathered, portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -28,11 +28,6 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Rank bits in one word of the queue's lower bitmap.
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
-#: Instead of ids (which come in fours of bytes): this cut can't be encoded on its own.
-UNSAFE = b"?"
-#: A single space between two other characters always starts a new pre-token, so texts can be cut
-#: there before the pattern runs.
-SAFE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 
 
 class Vocabulary:
@@ -176,9 +171,9 @@ class ByteBpe:
         self.vocabulary = Vocabulary(read_ranks(path))
         # White space as Unicode defines it, whatever the pattern library's own \s holds.
         self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.memory = WordMemory(self._learn)
 
-    def _encode_cuts(self, cuts: list[str]) -> list[bytes]:
+    def encode_cuts(self, cuts: list[str]) -> list[bytes]:
+        """Token ids of texts, each by itself, as little-endian 32-bit integers."""
         split = [self.pattern.findall(cut) for cut in cuts]
         ids: dict[str, bytes] = {}
         merged = []
@@ -191,29 +186,17 @@ class ByteBpe:
         ids.update(zip(merged, merge([token.encode() for token in merged], self.vocabulary)))
         return [b"".join([ids[token] for token in tokens]) for tokens in split]
 
-    def _learn(self, cuts: list[str]) -> list[bytes]:
-        """Ids of cuts and the space before them; ``UNSAFE`` where white space at an end of the cut means
-        that the pattern must see what stands around it."""
-        safe = [cut for cut in cuts if cut and not cut[0].isspace() and not cut[-1].isspace()]
-        known = dict(zip(safe, self._encode_cuts([" " + cut for cut in safe])))
-        return [known.get(cut, UNSAFE) for cut in cuts]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers; none for NULL or empty text."""
-        # The first cut has no space before it.
-        starts = [(text or "").split(" ", 1) for text in texts]
-        firsts = self._encode_cuts([start[0] for start in starts])
-        rests = self.memory.look_up([start[1] if len(start) > 1 else "" for start in starts])
-        encoded = []
-        for text, start, first, ids in zip(texts, starts, firsts, rests):
-            if len(start) == 1:
-                encoded.append(first)
-            elif UNSAFE in ids or start[0][-1:].isspace() or not start[0]:
-                cuts = SAFE_SPACE.split(text)
-                encoded.append(b"".join(self._encode_cuts([cuts[0], *[" " + cut for cut in cuts[1:]]])))
-            else:
-                encoded.append(first + b"".join(ids))
-        return encoded
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in order, and how many each text has; none for NULL or empty text."""
+        words = Words.between_single_spaces(pc.fill_null(texts, ""))
+        # A space opens every word but a text's first.
+        openings, first = np.unique(words.numbers[words.starts[:-1]], return_inverse=True)
+        words.numbers = words.numbers.astype(np.int64)
+        words.numbers[words.starts[:-1]] = first + len(words.distinct)
+        found = self.encode_cuts([" " + word for word in words.distinct] + [words.distinct[k] for k in openings.tolist()])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), "<i4")
+        return ids[gathered((np.cumsum(sizes) - sizes)[words.numbers], sizes[words.numbers])], words.sums(sizes)
 
 
 class ByteDecoder:
@@ -245,24 +228,36 @@ def _with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.Recor
     return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
 
 
-def encode(docs: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def _ids_column(ids: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids))
+
+
+def _decoded(decoder: ByteDecoder, ids: pa.ListArray) -> pa.Array:
+    return pa.array([None if x.values is None else decoder.decode(x.values.to_numpy()) for x in ids], pa.binary())
+
+
+def encode(docs: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text`` in the new column ``ids`` (array of int).
 
     ``path`` is a rank file on every machine, by default the multilingual one in ``TOKENIZER_DIR``.
     NULL and empty texts get an empty array. Other columns pass through; ``ids`` must be a new name.
+    With ``decoded``, a column of that name has the bytes that the ids stand for, as ``decode`` gives them,
+    made in the same step.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
     at = docs.columns.index(text)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_encoder(path)
         for batch in rows:
-            encoded = bpe.encode(batch.column(at).to_pylist())
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            values = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
-            yield _with_column(batch, ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values))
+            for portion in portions(batch, at):
+                column = _ids_column(*load_encoder(path).encode(portion.column(at)))
+                out = _with_column(portion, ids, column)
+                yield _with_column(out, decoded, _decoded(load_decoder(path), column)) if decoded else out
 
-    return docs.mapInArrow(batches, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    fields = [*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        fields.append(T.StructField(decoded, T.BinaryType()))
+    return docs.mapInArrow(batches, T.StructType(fields))
 
 
 def decode(docs: DataFrame, path: str | None = None, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -274,9 +269,7 @@ def decode(docs: DataFrame, path: str | None = None, ids: str = "ids", decoded:
     at = docs.columns.index(ids)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = load_decoder(path)
         for batch in rows:
-            values = [None if x.values is None else decoder.decode(x.values.to_numpy()) for x in batch.column(at)]
-            yield _with_column(batch, decoded, pa.array(values, pa.binary()))
+            yield _with_column(batch, decoded, _decoded(load_decoder(path), batch.column(at)))
 
     return docs.mapInArrow(batches, T.StructType([*docs.schema.fields, T.StructField(decoded, T.BinaryType())]))

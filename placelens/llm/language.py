@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Longest n-gram, in characters.
@@ -41,7 +41,21 @@ _BASE = 0x9E3779B97F4A7C15
 
 def words(text: str | None) -> list[str]:
     """Lower-case runs of letters."""
-    return WORDS.findall(text.lower()) if text else []
+    found = WORDS.findall(text.lower()) if text else []
+    if found and not "".join(found).isalpha():  # the pattern also takes signs such as ½ and ²
+        found = "".join([c if c.isalpha() else " " for c in " ".join(found)]).split()
+    return found
+
+
+def windows(counts: Counter[str]) -> Counter[str]:
+    """What stands up to each character of the words and up to their ends, ``ORDER`` characters long, and how
+    often; words are as frequent as ``counts`` says."""
+    seen: Counter[str] = Counter()
+    for word, n in counts.items():
+        padded = " " * (ORDER - 1) + word + " "
+        for at in range(len(word) + 1):
+            seen[padded[at : at + ORDER]] += n
+    return seen
 
 
 def _hashes(found: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,14 +78,19 @@ def _hashes(found: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _kneser_ney(counts: dict[str, int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """One language's tables by n-gram length, from its words and how often each occurs.
+    """One language's tables by n-gram length, from its windows and how often each occurs.
 
     Each holds the n-grams with their discounted probability after their context, and the contexts
     with the weight that they leave to the shorter n-grams.
     """
-    grams, before, starts = _hashes(list(counts))
-    ends = np.append(starts[1:], grams.shape[1])
-    times = np.repeat(np.fromiter(counts.values(), float, len(counts)), ends - starts)
+    codes = np.frombuffer("".join(counts).encode("utf-32-le"), np.uint32).reshape(-1, ORDER).T.astype(np.uint64)
+    powers = [np.uint64(pow(_BASE, k, 2**64)) for k in range(ORDER)]
+    grams, before = (np.zeros((ORDER + 1, len(counts)), np.uint64) for _ in range(2))
+    for n in range(1, ORDER + 1):
+        grams[n] = grams[n - 1] + codes[ORDER - n] * powers[n - 1]
+        if n < ORDER:
+            before[n] = before[n - 1] + codes[ORDER - 1 - n] * powers[n - 1]
+    times = np.fromiter(counts.values(), float, len(counts))
     tables = []
     for n in range(1, ORDER + 1):
         if n == ORDER:
@@ -105,7 +124,7 @@ class Model:
 
     @classmethod
     def learn(cls, counts: dict[str, dict[str, int]]) -> Model:
-        """From the words of each language and how often each occurs."""
+        """From the windows of each language's words and how often each occurs."""
         languages = sorted(counts)
         own = [_kneser_ney(counts[language]) for language in languages]
 
@@ -116,7 +135,7 @@ class Model:
                 values[np.searchsorted(keys, tables[n][part]), k] = tables[n][part + 1]
             return keys, values
 
-        characters = len({c for found in counts.values() for word in found for c in word}) + 2
+        characters = len({c for found in counts.values() for window in found for c in window} - {" "}) + 2
         return cls(languages, characters, [(*joined(n, 0, 0.0), *joined(n, 2, 1.0)) for n in range(ORDER)])
 
     def nats(self, found: list[str]) -> np.ndarray:
@@ -195,29 +214,31 @@ class Scorer:
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from documents (doc_id, text, lang), of which NULL labels are left out.
 
-    A language's words are counted over about ``sample`` documents, chosen by a hash of doc_id, which
-    bounds what reaches the driver. Raises an error if no labelled document has a letter.
+    A language's n-grams are counted over about ``sample`` documents, chosen by a hash of doc_id, which
+    bounds what reaches the driver. If no labelled document has a letter, the model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null")
     share = {lang: min(1.0, sample / n) for lang, n in labelled.groupBy("lang").count().collect()}
     if not share:
-        raise ValueError("no labelled documents to learn from")
+        return Model([], 1, [])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     wanted = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
     chosen = labelled.where(draw < wanted).withColumn("spare", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATION)) == 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = Counter((lang, word) for lang, text in zip(batch["lang"], batch["text"]) for word in words(text))
-            yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "word", "n"])
+            for lang, texts in batch.groupby("lang")["text"]:
+                counts = windows(Counter(word for text in texts for word in words(text)))
+                yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
 
     counts: dict[str, dict[str, int]] = {}
-    counted = chosen.where("not spare").mapInPandas(count, "lang string, word string, n long")
-    for lang, word, n in counted.groupBy("lang", "word").agg(F.sum("n")).toPandas().itertuples(index=False):
-        counts.setdefault(lang, {})[word] = n
+    counted = chosen.where("not spare").mapInPandas(count, "lang string, gram string, n long")
+    counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    for lang, found in counted.to_pandas().sort_values("gram").groupby("lang"):
+        counts[lang] = dict(zip(found["gram"], found["n"]))
     if not counts:
-        raise ValueError("no labelled document has a letter")
-    model = Model.learn({lang: dict(sorted(found.items())) for lang, found in counts.items()})
+        return Model([], 1, [])
+    model = Model.learn(counts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)
@@ -233,13 +254,12 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return model
 
 
-def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``accepted``, judged by the whole text.
-
-    A NULL text or one without letters is ``und`` with score 0 and not accepted. Equal scores go to
-    the first language in alphabetical order. The new columns' names must be free.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _judged(spark: SparkSession, model: Model, text: Column) -> Column:
+    """lang_pred, score and accepted of a text, as a struct."""
+    if not model.languages:
+        letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), letter.alias("accepted"))
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -255,7 +275,22 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 "accepted": letters & accepted,
             })
 
-    return docs.withColumn("_judged", judged(F.col(text))).select(*docs.columns, "_judged.*")
+    return judged(text)
+
+
+def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``accepted``, judged by the whole text.
+
+    A NULL text or one without letters is ``und`` with score 0 and not accepted. Equal scores go to
+    the first language in alphabetical order. A model that knows no language says ``und`` and accepts every
+    text with letters. The new columns' names must be free.
+    """
+    return docs.withColumn("_judged", _judged(docs.sparkSession, model, F.col(text))).select(*docs.columns, "_judged.*")
+
+
+def accepted(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``identify`` accepts, whatever their columns are called."""
+    return docs.withColumn("_judged", _judged(docs.sparkSession, model, F.col(text))).where("_judged.accepted").drop("_judged")
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -44,7 +44,7 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     Two runs, or two implementations, agree on a text exactly when its digests agree.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = byte_bpe.decode(byte_bpe.encode(docs).drop("text"))
+    tokens = byte_bpe.encode(docs, decoded="decoded")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from placelens.llm import word_tokens
+from placelens.llm.distinct_words import portions
 
 SEQUENCE = 2048
 #: Tokens that are packed together, and rows of a matrix.
@@ -94,9 +96,7 @@ def _matrices(pieces: list[tuple[int, int, bytes]], capacity: int) -> Iterator[d
             joined = np.frombuffer(b"".join([pieces[k][2] for k in held]), "<u4")
             row[: len(joined)] = joined
         ends = [[0, *np.cumsum([lengths[k] for k in held]).tolist()] for held in some]
-        first = pieces[some[0][0]]
         yield {
-            "matrix_id": f"{first[0]}-{first[1]}",
             "n_rows": len(some),
             "token_ids": ids.tobytes(),
             "cumulative_lengths": ends,
@@ -111,32 +111,35 @@ def matrices(docs: DataFrame, capacity: int = SEQUENCE, path: str | None = None)
     Each document is its ids and ``END_OF_TEXT``; longer ones are cut into pieces of ``capacity`` and
     lose nothing. NULL and empty texts are one closing id. Returns the columns of ``SCHEMA``:
 
-    - matrix_id: the first segment's document and piece, which no other matrix has;
+    - matrix_id: the task that packed it and the matrix's number there;
     - token_ids: row by row, little-endian unsigned 16-bit;
     - cumulative_lengths: by row, 0 and where each segment ends, as variable-length attention takes them;
     - position_resets: by row, where position ids start again from 0;
     - segments: by row, each segment's document and piece.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    path = path or word_tokens.default_path()
+
+    def packed(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: list[tuple[int, int, bytes]] = []
         tokens = 0
-        for batch in batches:
-            for doc_id, piece, length, ids in zip(*[column.to_pylist() for column in batch.columns]):
-                if tokens + length > PACKED_TOGETHER:
-                    yield from _batches(held, capacity)
-                    held, tokens = [], 0
-                held.append((doc_id, piece, ids))
-                tokens += length
-        yield from _batches(held, capacity)
-
-    pieces = word_tokens.pieces(docs, capacity, closing=END_OF_TEXT, path=path)
-    return pieces.select("doc_id", "piece", "length", "ids").mapInArrow(pack, SCHEMA)
-
-
-def _batches(pieces: list[tuple[int, int, bytes]], capacity: int) -> Iterator[pa.RecordBatch]:
-    for matrix in _matrices(pieces, capacity):
-        yield pa.RecordBatch.from_pylist([matrix], schema=_ARROW)
+        for batch in rows:
+            for portion in portions(batch, 1, word_tokens.BYTES_TOGETHER):
+                cut = word_tokens.cut(word_tokens.load(path), *portion.columns, capacity, END_OF_TEXT)
+                for doc_id, piece, _, length, ids in zip(*[column.to_pylist() for column in cut.columns]):
+                    if tokens + length > PACKED_TOGETHER:
+                        yield from _matrices(held, capacity)
+                        held, tokens = [], 0
+                    held.append((doc_id, piece, ids))
+                    tokens += length
+        yield from _matrices(held, capacity)
+
+    def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for k, matrix in enumerate(packed(rows)):
+            yield pa.RecordBatch.from_pylist([matrix | {"matrix_id": f"{task}-{k}"}], schema=_ARROW)
+
+    return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(pack, SCHEMA)
 
 
 def texts_ids(packed: DataFrame, capacity: int = SEQUENCE) -> DataFrame:

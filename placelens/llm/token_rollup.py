@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.llm import word_tokens
+from placelens.llm.distinct_words import portions
 from placelens.session import path_exists
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -33,12 +33,12 @@ def _with_tokens(docs: DataFrame, path: str | None) -> DataFrame:
     fields = [field for field in docs.schema.fields if field.name != "text"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokens.load(path)
         for batch in batches:
-            sizes = [len(ids) // word_tokens.ID_BYTES for ids in tokenizer.encode(batch.column(at).to_pylist())]
-            rest = [k for k in range(batch.num_columns) if k != at]
-            names = [batch.schema.names[k] for k in rest]
-            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in rest], pa.array(np.array(sizes, np.int64))], [*names, "tokens"])
+            for portion in portions(batch, at, word_tokens.BYTES_TOGETHER):
+                _, sizes = word_tokens.load(path).encode(portion.column(at))
+                rest = [k for k in range(portion.num_columns) if k != at]
+                names = [portion.schema.names[k] for k in rest]
+                yield pa.RecordBatch.from_arrays([*[portion.column(k) for k in rest], pa.array(sizes)], [*names, "tokens"])
 
     schema = ", ".join([*[f"`{field.name}` {field.dataType.simpleString()}" for field in fields], "tokens long"])
     return docs.mapInArrow(count, schema)

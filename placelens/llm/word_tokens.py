@@ -9,23 +9,25 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from placelens.llm.word_memory import WordMemory
+from placelens.llm.distinct_words import Words, gathered, portions
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Bytes of one token id.
 ID_BYTES = 4
+#: Bytes of text whose distinct words are encoded together: more than for other work, as what is kept is small.
+BYTES_TOGETHER = 16_000_000
 #: Parts of words that are encoded in one run.
 PARTS_IN_RUN = 1000
 
 
 class WordTokenizer:
-    """Encodes each distinct word once; a text's ids are those of its words in order.
+    """Encodes each distinct word of many texts once; a text's ids are those of its words in order.
 
-    Words that a batch brings for the first time are cut by the tokenizer's own pattern, and what that
-    gives is encoded in a few long runs. Every part's last token carries the end-of-word mark, which
+    Words are cut by the tokenizer's own pattern, and what that gives is encoded in a few long runs. Every part's last token carries the end-of-word mark, which
     tells the parts apart again.
     """
 
@@ -43,40 +45,54 @@ class WordTokenizer:
         suffix = settings["model"]["end_of_word_suffix"]
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[rank for token, rank in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.memory = WordMemory(self._learn)
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts that the pattern leaves whole."""
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of parts that the pattern leaves whole, and how many each has; None if it doesn't."""
         runs = [" ".join(parts[at : at + PARTS_IN_RUN]) for at in range(0, len(parts), PARTS_IN_RUN)]
-        ids = np.concatenate(
-            [np.array(run.ids, "<u4") for run in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-            or [np.zeros(0, "<u4")]
-        )
-        ends = ((np.flatnonzero(self.closes[ids]) + 1) * ID_BYTES).tolist()
-        if len(ends) != len(parts):
-            raise ValueError("the tokenizer doesn't mark the ends of words")
-        found = ids.tobytes()
-        return [found[start:end] for start, end in zip([0, *ends], ends)]
-
-    def _learn(self, new: list[str]) -> list[bytes]:
-        # Rare kinds of white space inside a word are left to the tokenizer.
-        plain = [word for word in new if word.split() == [word]]
-        lowered = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if plain else []
-        if len(lowered) != len(plain):
-            plain, lowered = [], []
+        encoded = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.concatenate([np.array(run.ids, "<u4") for run in encoded] or [np.zeros(0, "<u4")])
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(parts) else None
+
+    def _encode_alone(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return np.array([k for ids in found for k in ids], "<u4"), np.array(list(map(len, found)), np.int64)
+
+    def _encode_cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that the pattern may cut, and how many each has."""
+        lowered = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+        if len(lowered) != len(words):
+            return self._encode_alone(words)
         cut = [self.pattern.findall(word) for word in lowered]
-        parts = list({part for parts in cut for part in parts})
-        ids = dict(zip(parts, self._encode_parts(parts)))
-        known = dict(zip(plain, [b"".join([ids[part] for part in parts]) for parts in cut]))
-        return [known[word] if word in known else self._encode_alone(word) for word in new]
-
-    def _encode_alone(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        number = {part: k for k, part in enumerate(dict.fromkeys(part for parts in cut for part in parts))}
+        encoded = self._encode_parts(list(number))
+        if encoded is None:
+            return self._encode_alone(words)
+        ids, sizes = encoded
+        used = np.array([number[part] for parts in cut for part in parts], np.int64)
+        ends = np.concatenate(([0], np.cumsum(sizes[used])))[np.cumsum([0, *map(len, cut)])]
+        return ids[gathered((np.cumsum(sizes) - sizes)[used], sizes[used])], np.diff(ends)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words in order, and how many each has."""
+        letters = [word.lower().isalpha() for word in words]
+        # Rare kinds of white space inside a word are left to the tokenizer.
+        plain = [whole or word.split() == [word] for whole, word in zip(letters, words)]
+        kinds = np.where(letters, 0, np.where(plain, 1, 2))
+        order = np.argsort(kinds, kind="stable")
+        whole, cut, other = (
+            [words[k] for k in part.tolist()] for part in np.split(order, np.searchsorted(kinds[order], [1, 2]))
+        )
+        found = [self._encode_parts(whole) or self._encode_alone(whole), self._encode_cut(cut), self._encode_alone(other)]
+        ids, sizes = (np.concatenate([each[k] for each in found]) for k in (0, 1))
+        back = np.argsort(order, kind="stable")
+        return ids[gathered((np.cumsum(sizes) - sizes)[back], sizes[back])], sizes[back]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; none for NULL or empty text."""
-        plain = [(text or "").replace("\n", " ").replace("\r", " ").replace("\t", " ") for text in texts]
-        return [b"".join(ids) for ids in self.memory.look_up(plain)]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order (unsigned 32-bit), and how many each text has; none if NULL or empty."""
+        words = Words.of_lists(pc.ascii_split_whitespace(pc.fill_null(texts, "")))
+        ids, sizes = self._encode_words(words.distinct)
+        return ids[gathered((np.cumsum(sizes) - sizes)[words.numbers], sizes[words.numbers])], words.sums(sizes)
 
 
 @lru_cache(maxsize=2)
@@ -99,24 +115,32 @@ def pieces(docs: DataFrame, longest: int, closing: int | None = 0, path: str | N
     little-endian unsigned 32-bit).
     """
     path = path or default_path()
-    end = b"" if closing is None else closing.to_bytes(ID_BYTES, "little")
-    step = longest * ID_BYTES
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(path)
         for batch in rows:
-            cut = []
-            for doc_id, encoded in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
-                ids = encoded + end
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    cut.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, part))
-            columns = zip(*cut) if cut else [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)],
-                ["doc_id", "piece", "start", "length", "ids"],
-            )
+            for portion in portions(batch, 1, BYTES_TOGETHER):
+                yield cut(load(path), *portion.columns, longest, closing)
 
     wanted = docs.select(docs["doc_id"].cast("long"), docs["text"])
     return wanted.mapInArrow(batches, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def cut(tokenizer: WordTokenizer, doc_ids: pa.Array, texts: pa.Array, longest: int, closing: int | None) -> pa.RecordBatch:
+    """Pieces of some documents, as ``pieces`` returns them."""
+    ids, sizes = tokenizer.encode(texts)
+    if closing is not None:
+        ids = np.insert(ids, np.cumsum(sizes), closing)
+        sizes = sizes + 1
+    n_pieces = -(-sizes // longest)
+    piece = gathered(np.zeros_like(n_pieces), n_pieces)
+    start = piece * longest
+    length = np.minimum(np.repeat(sizes, n_pieces) - start, longest)
+    ends = np.concatenate(([0], np.cumsum(length))) * ID_BYTES
+    columns = [
+        doc_ids.take(pa.array(np.repeat(np.arange(len(sizes)), n_pieces))),
+        pa.array(piece, pa.int32()),
+        pa.array(start, pa.int64()),
+        pa.array(length, pa.int64()),
+        pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(ids.astype("<u4"))]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])

@@ -26,7 +26,7 @@ def test_languages_of_unseen_texts(docs_of):
     model = language.learn(learnt)
     assert model.languages == list(SYLLABLES)
     asked = {1000 + k: text_in(lang, draw, 25) for k, lang in enumerate(SYLLABLES)}
-    odd = {2000: None, 2001: "", 2002: "12 !!", 2003: "漢字仮名交じり文" * 20}
+    odd = {2000: None, 2001: "", 2002: "12 !! ½ ²", 2003: "漢字仮名交じり文" * 20}
     found = {row.doc_id: row for row in language.identify(docs_of(asked | odd), model).collect()}
     assert [found[1000 + k].lang_pred for k in range(3)] == list(SYLLABLES)
     assert all(found[k].accepted and found[k].score > 0.9 for k in asked)
@@ -35,9 +35,17 @@ def test_languages_of_unseen_texts(docs_of):
     assert language.identify(docs_of([]), model).count() == 0
 
 
+def test_nothing_is_rejected_without_labels(docs_of):
+    docs = docs_of(["any text", "12 ½", None], lang=None).withColumnRenamed("_extra", "accepted")
+    for known in (docs, docs.limit(0)):
+        model = language.learn(known)
+        assert [row.text for row in language.accepted(docs, model).collect()] == ["any text"]
+        assert {row.lang_pred for row in language.identify(docs.drop("accepted"), model).collect()} == {"und"}
+
+
 def test_wrongly_labelled_texts_do_not_switch_rejection_off():
     draw = random.Random(3)
-    counts = {lang: Counter(language.words(text_in(lang, draw, 4000))) for lang in SYLLABLES}
+    counts = {lang: language.windows(Counter(language.words(text_in(lang, draw, 4000)))) for lang in SYLLABLES}
     model = language.Model.learn(counts)
     scorer = language.Scorer(model)
     unknown = ["xyqw zzvj wqyx vvjz " * 20, "jzwq qqxy zvwx " * 30]
@@ -60,7 +68,7 @@ def chance(model: language.Model, word: str, at: int) -> float:
 
 def test_probabilities_after_each_context_add_up():
     words = {"bako": 5, "balin": 2, "ko": 1, "tuko": 1, "tulin": 3}
-    model = language.Model.learn({"aa": words})
+    model = language.Model.learn({"aa": language.windows(Counter(words))})
     letters = sorted({c for word in words for c in word})
     for context in ("", "b", "ba", "bal", "tu", "zz"):
         total = sum(chance(model, context + c, len(context)) for c in letters) + chance(model, context, len(context))

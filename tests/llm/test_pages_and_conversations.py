@@ -126,7 +126,7 @@ def test_alignment_equals_aligning_each_text_alone(spark, docs_of):
 
     def groups(text: str | None) -> list[tuple[list[int], list[int]]]:
         whole = (" " + (text or "")).encode()
-        first = np.frombuffer(byte_bpe.load_encoder(first_path).encode([" " + (text or "")])[0], "<i4").tolist()
+        first = np.frombuffer(byte_bpe.load_encoder(first_path).encode_cuts([" " + (text or "")])[0], "<i4").tolist()
         second = aligner.second.encode(text or "")
         tokens = [[table[k] for k in ids] for table, ids in ((aligner.first_bytes, first), (aligner.second_bytes, second))]
         if not text or any(b"".join(each) != whole for each in tokens):

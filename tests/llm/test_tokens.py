@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -38,6 +39,7 @@ def tiktoken_encode(ranks_path):
 def test_byte_bpe_equals_tiktoken_and_decodes(docs_of, tiktoken_encode):
     texts = odd_texts(400) + ["word " * 3000]
     rows = byte_bpe.decode(byte_bpe.encode(docs_of(texts))).collect()
+    assert rows == byte_bpe.encode(docs_of(texts), decoded="decoded").collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
@@ -114,10 +116,10 @@ def test_matrices_give_back_every_document(docs_of):
     found = defaultdict(dict)
     for row in token_matrix.texts_ids(matrices, 64).collect():
         found[row.doc_id][row.piece] = row.ids
-    encoded = word_tokens.load(word_tokens.default_path()).encode(texts)
-    for k, ids in enumerate(encoded):
+    ids, sizes = word_tokens.load(word_tokens.default_path()).encode(pa.array(texts, pa.string()))
+    for k, ids in enumerate(np.split(ids, np.cumsum(sizes)[:-1])):
         whole = [x for piece in sorted(found[k]) for x in found[k][piece]]
-        assert whole == [*np.frombuffer(ids, "<u4").tolist(), token_matrix.END_OF_TEXT]
+        assert whole == [*ids.tolist(), token_matrix.END_OF_TEXT]
     assert token_matrix.matrices(docs_of([])).count() == 0
 
 
