@@ -16,8 +16,7 @@ from placelens.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text reads as one of the languages that the labelled ones are in."""
-    judged = language.identify(docs, language.learn(docs))
-    return judged.where("accepted").select(*docs.columns)
+    return language.accepted(docs, language.learn(docs))
 
 
 def near_duplicates_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
