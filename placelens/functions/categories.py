@@ -37,9 +37,9 @@ def filter_categories(df, col: str = "category_name", keywords: list[str] | None
     return df.where(cond)
 
 
-_QUOTED = r"""(?:'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*")"""
+_QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _ITEM = rf"(?:None|np\.str_\(\s*{_QUOTED}\s*\)|{_QUOTED})"
-_LIST = rf"(?s)^\s*(?:\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*\s*,?\s*)?\]|{_ITEM})\s*$"
+_LIST = rf"(?s)^\s*(?:\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*+\s*,?\s*)?\]|{_ITEM})\s*$"
 
 
 def _unquoted(item: Column) -> Column:

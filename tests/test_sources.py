@@ -11,7 +11,7 @@ from placelens.sources.tables import file_inventory
 
 
 def test_read_landed_files_and_inventory(spark, tmp_path):
-    # Made-up landed files: CRLF lines with a BOM, an upper-case extension, a pretty-printed object.
+    # Made-up landed files: CRLF lines after a BOM, which is no part of the first, an upper-case extension, a pretty-printed object.
     folder = tmp_path / "landing" / "review-New_Jersey"
     folder.mkdir(parents=True)
     (folder / "1.json").write_bytes('﻿{"a": 1}\r\n\r\n{"a": 2}\r\n'.encode())
@@ -19,7 +19,7 @@ def test_read_landed_files_and_inventory(spark, tmp_path):
     (folder / "notes.txt").write_text("not landed data")
     lines = L.read_landed_files(spark, str(tmp_path / "landing"))
     got = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
-    assert got == [("1.json", 1, '﻿{"a": 1}\r'), ("1.json", 2, "\r"), ("1.json", 3, '{"a": 2}\r'),
+    assert got == [("1.json", 1, '{"a": 1}\r'), ("1.json", 2, "\r"), ("1.json", 3, '{"a": 2}\r'),
                    ("2.JSON", 1, "{"), ("2.JSON", 2, '  "a": 3'), ("2.JSON", 3, "}")]
     status = sorted(r.status for r in L.classify_lines(lines).collect())
     assert status == ["blank", "object_part", "object_part", "object_part", "record", "record"]
