@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,12 @@ def list_data_files(spark: SparkSession, path: str, suffix: str = "") -> list[st
         out.append(st.getPath().toString())
     return sorted(out)
 
+
+
+def set_times(spark: SparkSession, paths: list[str]) -> None:
+    """Give files modification times in this order, the last one now."""
+    jvm = spark.sparkContext._jvm
+    now = int(time.time() * 1000)
+    for k, path in enumerate(reversed(paths)):
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(jpath, now - k, -1)

@@ -3,9 +3,8 @@
 Every job keeps a checkpoint, so a rerun processes only input it has not seen, and a restart after
 a stop neither loses nor repeats input. Writes happen in ``foreachBatch`` and are idempotent: each
 micro-batch writes its own ``batch_id`` partition with dynamic partition overwrite, so a batch that
-is replayed after a failure replaces its own output instead of duplicating it. Keyed tables are
-kept as an append-only change log (one row per key and batch) that readers resolve to the latest
-version, so no micro-batch ever rewrites the whole table.
+is replayed after a failure replaces its own output instead of duplicating it. Tables with one row
+per key are kept in their latest state (see ``keyed``).
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators.census import latest_per_area, population_rows
-from placelens.session import path_exists
+from placelens.session import list_data_files, path_exists, set_times
 from placelens.sources import landing as L
+from placelens.streaming.keyed import KeyedTable
 
 LANDING_LINE_SCHEMA = "file_path string, line_no bigint, line string, landed_at timestamp_ntz"
 REVIEW_SCHEMA = (
@@ -25,10 +25,13 @@ REVIEW_SCHEMA = (
 #: A stream skips files that are this much older than its newest one. Files can arrive with old dates, so
 #: the limit is beyond any date.
 MAX_FILE_AGE = "36500d"
+POPULATION_SCHEMA = (
+    "geography string, state_fips string, county_fips string, name string, population long, fetched_at timestamp_ntz"
+)
 CENSUS_SCHEMA = "fetched_at timestamp_ntz, geography string, state_fips string, payload string"
 
 
-def _write_batch(df: DataFrame, dst: str, batch_id: int, partition_by: list[str]) -> None:
+def write_batch(df: DataFrame, dst: str, batch_id: int, partition_by: list[str]) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -38,29 +41,39 @@ def _write_batch(df: DataFrame, dst: str, batch_id: int, partition_by: list[str]
     )
 
 
-def _run_available(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _new_files(spark: SparkSession, schema: str):
+def new_files(spark: SparkSession, schema: str):
     return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
 
 
 def stage_lines(lines: DataFrame, landing_dir: str) -> None:
-    """Add the lines of landed files that ``landing_dir`` doesn't hold yet, each file's lines in one
-    Parquet file, for ``ingest_landing`` to pick up."""
+    """Add the lines of landed files that ``landing_dir`` doesn't hold yet, for ``ingest_landing`` to pick up.
+
+    Files are dealt by the time when they landed, those of one time together. The Parquet files get modification
+    times in that order, which is the order that streams read files in.
+    """
     spark = lines.sparkSession
     if path_exists(spark, landing_dir):
         staged = spark.read.schema(LANDING_LINE_SCHEMA).parquet(landing_dir).select("file_path").distinct()
         lines = lines.join(staged, "file_path", "left_anti")
     columns = [part.split(" ")[0] for part in LANDING_LINE_SCHEMA.split(", ")]
     new = lines.select(*columns)
-    if new.isEmpty():
+    if new.isEmpty() and path_exists(spark, landing_dir):
         return
-    new.repartition("file_path").write.mode("append").parquet(landing_dir)
+    before = set(list_data_files(spark, landing_dir)) if path_exists(spark, landing_dir) else set()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    new.repartitionByRange(parts, "landed_at").write.mode("append").parquet(landing_dir)
+    added = [path for path in list_data_files(spark, landing_dir) if path not in before]
+    landed = spark.read.schema(LANDING_LINE_SCHEMA).parquet(*added).groupBy(F.col("_metadata.file_name").alias("name"))
+    ordered = landed.agg(F.min("landed_at").alias("at")).orderBy("at", "name").collect()
+    place = {row.name: k for k, row in enumerate(ordered)}
+    set_times(spark, sorted(added, key=lambda path: place.get(path.rsplit("/", 1)[1], -1)))
 
 
 def ingest_landing(
@@ -80,7 +93,7 @@ def ingest_landing(
     the reject table.
     """
     lines = (
-        _new_files(spark, LANDING_LINE_SCHEMA)
+        new_files(spark, LANDING_LINE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
@@ -95,16 +108,24 @@ def ingest_landing(
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(to_rows(L.records(batch)), table_dir, batch_id, parts)
-            _write_batch(L.rejects(L.classify_lines(batch)), rejects_dir, batch_id, [])
+            write_batch(to_rows(L.records(batch)), table_dir, batch_id, parts)
+            write_batch(L.rejects(L.classify_lines(batch)), rejects_dir, batch_id, [])
         finally:
             batch.unpersist()
 
-    _run_available(lines.writeStream.foreachBatch(load), checkpoint)
+    run_available(lines.writeStream.foreachBatch(load), checkpoint)
+
+
+def read_landed_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """What ``ingest_landing`` has loaded; no rows if nothing of that kind has landed."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    names = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).parquet(table_dir).select(*names)
 
 
-def read_landed_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*columns)
+def _review_stats(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, "gmap_id string, reviews long, rated long, rating_sum long, first_time long, last_time long")
 
 
 def review_stats_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str) -> None:
@@ -113,9 +134,9 @@ def review_stats_stream(spark: SparkSession, source: str, table_dir: str, checkp
     ``source`` is a pattern of Parquet files or of folders that hold them.
 
     A stateful streaming aggregation (update mode) emits the new totals of every place touched by
-    a micro-batch; those rows are appended to the place table's change log.
+    a micro-batch; those rows replace the places' old ones.
     """
-    reviews = _new_files(spark, REVIEW_SCHEMA).parquet(source)
+    reviews = new_files(spark, REVIEW_SCHEMA).parquet(source)
     totals = reviews.groupBy("gmap_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("rating").alias("rated"),
@@ -123,36 +144,37 @@ def review_stats_stream(spark: SparkSession, source: str, table_dir: str, checkp
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
+    table = _review_stats(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table_dir, batch_id, [])
+        same = F.col("old.gmap_id").eqNullSafe(F.col("new.gmap_id"))
+        kept = table.read(before=batch_id).alias("old").join(batch.select("gmap_id").alias("new"), same, "left_anti")
+        table.write(kept.unionByName(batch), batch_id)
 
-    _run_available(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def read_review_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Latest totals per place from the change log."""
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy("gmap_id").agg(
-        F.max_by(F.struct("reviews", "rated", "rating_sum", "first_time", "last_time"), "batch_id").alias("s")
-    )
-    return latest.select(
-        "gmap_id", "s.reviews", "s.rated",
-        F.when(F.col("s.rated") > 0, F.col("s.rating_sum") / F.col("s.rated")).alias("mean_rating"),
-        "s.first_time", "s.last_time",
-    )
+    """Totals per place: gmap_id, reviews, rated, mean_rating, first_time, last_time."""
+    mean = F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("mean_rating")
+    return _review_stats(spark, table_dir).read().select("gmap_id", "reviews", "rated", mean, "first_time", "last_time")
+
+
+def _populations(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, POPULATION_SCHEMA)
 
 
 def census_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str) -> None:
-    """Area populations from census payloads as they arrive, logged per micro-batch."""
-    payloads = _new_files(spark, CENSUS_SCHEMA).parquet(source)
+    """Area populations from census payloads as they arrive, the latest payload of each area winning."""
+    payloads = new_files(spark, CENSUS_SCHEMA).parquet(source)
+    table = _populations(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(population_rows(batch), table_dir, batch_id, [])
+        table.write(latest_per_area(table.read(before=batch_id).unionByName(population_rows(batch))), batch_id)
 
-    _run_available(payloads.writeStream.foreachBatch(upsert), checkpoint)
+    run_available(payloads.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def read_population(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per area from the latest payload holding it (an identical refetch only moves fetched_at)."""
-    return latest_per_area(spark.read.parquet(table_dir))
+    return _populations(spark, table_dir).read()
