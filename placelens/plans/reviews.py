@@ -10,7 +10,9 @@ from placelens.operators import analytics as A
 from placelens.operators import kpi as K
 from placelens.operators import reviews as R
 from placelens.operators import sentiment as S
+from placelens.operators.forecast import category_demand
 from placelens.operators.places import current_places
+from placelens.operators.text_model import favourable, train_favourable
 from placelens.session import job_path
 from placelens.sources.tables import read_table
 
@@ -182,3 +184,18 @@ def translated_review_share(spark: SparkSession, folder: str) -> DataFrame:
 def unfavourable_categories_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Categories with the most reviews whose text reads as negative or neutral."""
     return A.unfavourable_categories(_current(spark, folder), _labelled(spark, folder), label_col="label")
+
+
+def train_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of map reviews by a model learnt from the stars of business reviews. The model and the scored
+    reviews are saved."""
+    model = train_favourable(read_table(spark, folder, "business_reviews", spread=True), job_path(spark, folder, "models", "sentiment"))
+    reviews = read_table(spark, folder, "place_reviews", spread=True)
+    dst = job_path(spark, folder, "tables", "learnt_sentiment")
+    favourable(reviews, model, ["user_id", "gmap_id", "time", "rating"]).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Map reviews expected in each place category over the coming year."""
+    return category_demand(_reviews(spark, folder), _current(spark, folder))
