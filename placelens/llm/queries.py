@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelens.llm import (
@@ -144,16 +144,28 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return token_matrix.matrices(read_table(spark, folder, "documents"))
 
 
+def _own_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a doc_id of their own for each row, which is the same in every run as long as the row is.
+
+    Rows without a doc_id, and those that share one, get a key from what they hold and a number among equal ones.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs
+    held = F.xxhash64(*[part for name in ("doc_id", "source", "lang", "text") for part in (F.isnull(name), F.col(name))])
+    number = F.row_number().over(Window.partitionBy("_held").orderBy("_held"))
+    return docs.withColumn("_held", held).withColumn("doc_id", F.xxhash64("_held", number)).drop("_held")
+
+
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source and language. The first run counts all documents; later ones only
     what changed since, and nothing if the table is the same."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
     rollup = token_rollup.TokenRollup(spark, job_path(spark, folder, "rollups", "tokens"), "word_bpe_49k")
-    # A sum, unlike an XOR, also tells repeated rows apart; the flag tells which of two columns is NULL.
-    row = F.xxhash64("doc_id", "source", F.isnull("source"), "lang", "text").cast("decimal(20,0)")
+    # A sum, unlike an XOR, also tells repeated rows apart; the flags tell which of two columns is NULL.
+    row = F.xxhash64(*[part for name in docs.columns for part in (F.isnull(name), F.col(name))]).cast("decimal(20,0)")
     state = "-".join(map(str, docs.agg(F.count("*"), F.coalesce(F.sum(row), F.lit(0))).first()))
     last = rollup.commits().orderBy(F.desc("number")).first()
     if last is None or last.batch.partition(":")[2] != state:
         # Named by the step too: the table can return to a state that it had before.
-        rollup.commit(f"{last.number if last else 0}:{state}", rollup.changes_to(docs))
+        rollup.commit(f"{last.number if last else 0}:{state}", rollup.changes_to(_own_keys(docs)))
     return rollup.totals()

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from placelens.llm import byte_bpe, packing, queries, token_matrix, token_rollup, word_tokens
@@ -169,4 +170,9 @@ def test_token_totals_follow_a_table_that_returns_to_an_earlier_state(spark, doc
     first, second = docs_of({1: "one two", 2: "three"}), docs_of({1: "one two four"})
     assert [totals(docs) for docs in (first, second, first, first)] == [[(2, 3)], [(1, 3)], [(2, 3)], [(2, 3)]]
     twice, other = docs_of({5: "one"}), docs_of({5: "one two"})
-    assert [totals(docs.unionByName(docs)) for docs in (twice, other)] == [[(1, 1)], [(1, 2)]]
+    assert [totals(docs.unionByName(docs)) for docs in (twice, other)] == [[(2, 2)], [(2, 4)]]
+    # Made-up rows without a doc_id, and a value that moves from one column to another.
+    nameless = docs_of({1: "one", 2: "one two"}).withColumn("doc_id", F.lit(None).cast("long"))
+    assert [totals(nameless), totals(nameless.unionByName(docs_of({1: "one"})))] == [[(2, 3)], [(3, 4)]]
+    swapped = [docs_of({1: None}, lang="en"), docs_of({1: "en"}, lang=None)]
+    assert [totals(docs) for docs in swapped] == [[(1, 0)], [(1, 1)]]
