@@ -323,3 +323,32 @@ def pair_grid(df: DataFrame, x: Column, y: Column, bins: int = 10) -> DataFrame:
         equal_width_bin(F.col("x"), xlo, xhi, bins).alias("bin_x"),
         equal_width_bin(F.col("y"), ylo, yhi, bins).alias("bin_y"),
     ).agg(F.count(F.lit(1)).alias("count"))
+
+
+def describe_fields(values: DataFrame, rows: DataFrame, by: str, k: float = 1.5) -> DataFrame:
+    """Distribution and outliers of fields that are found in the data, not listed.
+
+    ``values`` has ``by``, field and value (NULL if the value isn't a number), a row for each non-NULL value of
+    a field; ``rows`` has ``by`` and the number of its records. A field is described in a group if all its
+    values there are numbers. Outliers lie more than ``k`` quartile distances beyond the quartiles.
+    """
+    keys = [by, "field"]
+    plain = values.groupBy(*keys).agg(
+        F.count("value").alias("count"),
+        F.count("*").alias("_all"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ).where("count = _all")
+    numbers = values.join(plain.select(*keys), keys, "left_semi")
+    quartiles = exact_quantiles(numbers, keys, [0.25, 0.5, 0.75]).select(
+        *keys, *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    )
+    reach = k * (F.col("q3") - F.col("q1"))
+    beyond = (F.col("value") < F.col("q1") - reach) | (F.col("value") > F.col("q3") + reach)
+    outliers = numbers.join(quartiles, keys).groupBy(*keys).agg(F.count_if(beyond).alias("outliers"))
+    return plain.join(quartiles, keys).join(outliers, keys).join(rows, by).select(
+        *keys, "rows", "count", "mean", "std", "min", "q1", "median", "q3", "max", "outliers",
+        (100.0 * F.col("outliers") / F.col("rows")).alias("outlier_pct"),
+    )

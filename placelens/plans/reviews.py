@@ -10,10 +10,14 @@ from placelens.operators import analytics as A
 from placelens.operators import kpi as K
 from placelens.operators import reviews as R
 from placelens.operators import sentiment as S
+from placelens.operators.census import state_density
 from placelens.operators.forecast import category_demand
 from placelens.operators.places import current_places
+from placelens.operators.openings import opening_ranks
+from placelens.operators.star import business_dimension, review_facts
 from placelens.operators.text_model import favourable, train_favourable
 from placelens.session import job_path
+from placelens.sources.releases import Release
 from placelens.sources.tables import read_table
 
 
@@ -199,3 +203,24 @@ def train_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Map reviews expected in each place category over the coming year."""
     return category_demand(_reviews(spark, folder), _current(spark, folder))
+
+
+def publish_review_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all reviews and the dimension of what they are about, both from one run; returns the reviews.
+
+    Readers open both through ``Release``, so they never see keys of different runs.
+    """
+    reviews = R.union_sources(_reviews(spark, folder), read_table(spark, folder, "business_reviews"))
+    release = Release(spark, job_path(spark, folder, "releases", "review_star"))
+    run = release.begin()
+    dimension = run.write("dim_business", business_dimension(reviews, _current(spark, folder), read_table(spark, folder, "businesses")))
+    run.write("fact_reviews", review_facts(reviews, dimension))
+    run.finish()
+    return release.read("fact_reviews")
+
+
+def recommend_opening(spark: SparkSession, folder: str) -> DataFrame:
+    """Where to open a restaurant, and of what kind: states by density, restaurant categories by positive reviews."""
+    density = state_density(read_table(spark, folder, "census_payloads"), read_table(spark, folder, "land_areas"))
+    labelled = R.tag_state(_labelled(spark, folder))
+    return opening_ranks(labelled, _current(spark, folder), density.select(F.col("name").alias("state"), "density"))
