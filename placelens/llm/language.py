@@ -31,8 +31,8 @@ LEAST_LIMIT = 30.0
 TYPICAL = 0.98
 #: Characters over which chance in a short text evens out.
 SHORT = 50
-#: Words whose scores a worker remembers, and that it scores at once.
-MAX_WORDS, WORDS_AT_ONCE = 600_000, 50_000
+#: Words whose scores a worker remembers, that it scores at once, and texts that it cuts into words at once.
+MAX_WORDS, WORDS_AT_ONCE, TEXTS_AT_ONCE = 300_000, 20_000, 500
 
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -197,6 +197,10 @@ class Scorer:
 
     def totals(self, texts: list[str | None]) -> np.ndarray:
         """Characters and nats by language of each text; zeros where it has no letter."""
+        parts = [self._totals(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros((0, self.scores.shape[1]))
+
+    def _totals(self, texts: list[str | None]) -> np.ndarray:
         if len(self.index) > MAX_WORDS:
             self._forget()
         found = [words(text) for text in texts]
