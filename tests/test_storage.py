@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelens.operators.reviews import split_halves
+from placelens.plans.storage import export_places_csv
 from placelens.session import list_data_files
 from placelens.sources import sinks
 
@@ -97,3 +98,19 @@ def test_append_twice_doubles(spark, tmp_path):
     sinks.publish_append(rows, "appended_reviews_check", loc)
     table = sinks.publish_append(rows, "appended_reviews_check", loc)
     assert sorted(r.review_id for r in table.collect()) == ["r1", "r1", "r2", "r2"]
+
+
+@pytest.mark.parametrize("name", ["Bar", "Bar\nGrill"])
+def test_exported_places_are_read_by_many_tasks_unless_records_span_lines(spark, tmp_path, name):
+    # Made-up places, one of them perhaps with a line break in its name.
+    places = spark.read.parquet(os.path.join(DATA, "sf0.01", "places.parquet"))
+    places = places.unionByName(places.limit(1).withColumn("name", F.lit(name)))
+    places.write.parquet(str(tmp_path / "places.parquet"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = export_places_csv(spark, str(tmp_path))
+        assert (back.rdd.getNumPartitions() > 1) == ("\n" not in name)
+        assert sorted(r.name or "" for r in back.collect()) == sorted(r.name or "" for r in places.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
