@@ -107,6 +107,21 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
         packing.pack(pieces, 63)
 
 
+def test_words_met_before_are_not_merged_again():
+    tokenizer = word_tokens.WordTokenizer(word_tokens.default_path())
+    whole = Tokenizer.from_file(word_tokens.default_path())
+    whole.encode_special_tokens = True
+    merged = []
+    learn = tokenizer._learn
+    tokenizer._learn = lambda parts: (merged.extend(parts), learn(parts))
+    for text in ("Harbour lights, 12", "(lights) HARBOUR's", "x" * 3000 + " \u212b\u0301 lights"):
+        ids, sizes = tokenizer.encode(pa.array([text, None]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert sizes.tolist() == [len(ids), 0]
+    assert merged[:8] == ["harbour", "lights", ",", "1", "2", "(", ")", "'s"]
+    assert merged.count("lights") == 1
+
+
 def test_matrices_give_back_every_document(docs_of):
     texts = odd_texts(60) + ["harbour lights " * 300]
     matrices = token_matrix.matrices(docs_of(texts), capacity=64)
