@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from placelens.llm import alignment
+from placelens.llm import alignment, passages, worker_memory
 from placelens.llm.worker_memory import give_back
 
 
@@ -29,3 +29,19 @@ def test_freed_memory_goes_back_to_the_system():
     give_back()
     assert len(last) == 20_001
     assert before - _resident() > 100e6
+
+
+def test_memory_is_returned_once_a_task_is_through(monkeypatch):
+    done = []
+    monkeypatch.setattr(worker_memory, "give_back", lambda: done.append("returned"))
+    for batch in worker_memory.giving_back(lambda batches: (done.append(x) or x for x in batches))(iter([1, 2])):
+        assert done[-1] == batch
+    assert done == [1, 2, "returned"]
+
+
+def test_a_condition_on_what_was_cut_does_not_cut_twice(docs_of):
+    text = " ".join(f"word{k}" for k in range(80))
+    docs = docs_of([text, f"{text}\n\nand more", "another text"])
+    left = passages.deduplicate(docs).where("removed_words = 0 or trim(text) <> ''")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+    assert {row.doc_id: row.text.strip() for row in left.collect()} == {0: text, 1: "and more", 2: "another text"}
